@@ -140,13 +140,18 @@ def match_documents(positions: DataFrame, text_columns=TEXT_COLUMNS) -> DataFram
         F.concat_ws(SEPARATOR, *[F.col(c) for c in text_columns]).alias("_text"))
 
 
-def checked_pairs(pairs: DataFrame, limit: int = MAX_BROADCAST_PAIRS) -> DataFrame:
-    """Return ``pairs`` after checking it is small enough to ship to every task."""
+# Above this many pairs the automaton engine beats the nested-loop join: the
+# join tests every pair against every text, the automaton reads each text once.
+AUTOMATON_MIN_PAIRS = 400
+
+
+def checked_pairs(pairs: DataFrame, limit: int = MAX_BROADCAST_PAIRS) -> tuple[DataFrame, int]:
+    """Return ``pairs`` and its size after checking it is small enough to ship to every task."""
     n = pairs.count()
     if n > limit:
         raise ValueError(f"{n} keyword pairs exceed the broadcast bound {limit}; "
                          "split the dictionary and tag each part separately")
-    return pairs
+    return pairs, n
 
 
 def match_join(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -155,99 +160,93 @@ def match_join(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                                   word_pattern("keyword").alias("_pattern")))
     text = F.col("_text")
     cond = text.contains(F.col("keyword")) & (
-        (F.col("match_mode") == "substring") | text.rlike(F.col("_pattern")))
+        (F.col("match_mode") == "substring") | F.regexp_like(text, F.col("_pattern")))
     return docs.join(kw, cond, "inner").select(*HIT_COLUMNS)
 
 
-def _automaton_matcher(pair_rows):
-    """Build the per-task matcher: one automaton over the distinct keywords."""
-    import ahocorasick
-
-    by_keyword: dict[str, list[tuple[str, str]]] = {}
-    for category, keyword, mode in pair_rows:
-        by_keyword.setdefault(keyword, []).append((category, mode))
-    automaton = ahocorasick.Automaton()
-    for i, kw in enumerate(by_keyword):
-        automaton.add_word(kw, (i, kw, len(kw)))
-    automaton.make_automaton()
-    entries = list(by_keyword.items())
-    return automaton, entries
-
-
-def _is_letter(ch: str) -> bool:
-    return ("A" <= ch <= "Z") or ("a" <= ch <= "z")
-
-
 def match_automaton(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Hits by one Aho–Corasick pass per text inside ``mapInPandas``.
 
     The pair table is size-checked and collected once on the driver (it is the
-    fixed dictionary), then every task builds its automaton from it.
+    fixed dictionary); every task builds its automaton from it once.  The task
+    function imports nothing from this package, so workers need only pandas and
+    pyahocorasick.
     """
-    import pandas as pd
-
     pair_rows = [tuple(r) for r in pairs.select("category", "keyword", "match_mode").collect()]
     if not pair_rows:
         return docs.sparkSession.createDataFrame([], HIT_SCHEMA)
+    columns = list(HIT_COLUMNS)
 
     def tag(batches):
-        automaton, entries = _automaton_matcher(pair_rows)
+        import ahocorasick
+        import pandas as pd
+
+        by_keyword = {}
+        for category, keyword, mode in pair_rows:
+            by_keyword.setdefault(keyword, []).append((category, mode))
+        entries = list(by_keyword.items())
+        automaton = ahocorasick.Automaton()
+        for i, (kw_text, _) in enumerate(entries):
+            automaton.add_word(kw_text, (i, len(kw_text)))
+        automaton.make_automaton()
+
+        def letter(ch):
+            return ("A" <= ch <= "Z") or ("a" <= ch <= "z")
+
         for pdf in batches:
-            out = {c: [] for c in HIT_COLUMNS}
-            texts = pdf["_text"].tolist()
-            for row_i, text in enumerate(texts):
+            rows = []
+            ids = pdf["position_id"].to_numpy()
+            for row_i, text in enumerate(pdf["_text"].tolist()):
                 if not text:
                     continue
-                sub_found: set[int] = set()
-                word_found: set[int] = set()
+                found = {}
                 n = len(text)
-                for end, (idx, kw, length) in automaton.iter(text):
-                    sub_found.add(idx)
-                    if idx in word_found:
+                for end, (idx, length) in automaton.iter(text):
+                    if found.get(idx):
                         continue
                     start = end - length + 1
-                    before_ok = start == 0 or not _is_letter(text[start - 1])
-                    after_ok = end + 1 >= n or not _is_letter(text[end + 1])
-                    if before_ok and after_ok:
-                        word_found.add(idx)
-                if not sub_found:
-                    continue
-                for idx in sub_found:
-                    kw, cats = entries[idx]
+                    whole = ((start == 0 or not letter(text[start - 1]))
+                             and (end + 1 >= n or not letter(text[end + 1])))
+                    found[idx] = whole
+                for idx, whole in found.items():
+                    kw_text, cats = entries[idx]
                     for category, mode in cats:
-                        if mode == "word" and idx not in word_found:
-                            continue
-                        out["position_id"].append(pdf["position_id"].iat[row_i])
-                        out["rcid"].append(pdf["rcid"].iat[row_i])
-                        out["start_year"].append(pdf["start_year"].iat[row_i])
-                        out["startdate"].append(pdf["startdate"].iat[row_i])
-                        out["weight"].append(pdf["weight"].iat[row_i])
-                        out["category"].append(category)
-                        out["keyword"].append(kw)
-                        out["match_mode"].append(mode)
-                        out["has_description"].append(pdf["has_description"].iat[row_i])
-            res = pd.DataFrame(out)
-            if len(res):
-                res["position_id"] = res["position_id"].astype("int64")
-                res["start_year"] = res["start_year"].astype("int32")
-                res["has_description"] = res["has_description"].astype("int32")
-                yield res
+                        if mode == "substring" or whole:
+                            rows.append((row_i, category, kw_text, mode))
+            if not rows:
+                continue
+            pos = [r[0] for r in rows]
+            base = pdf.iloc[pos]
+            yield pd.DataFrame({
+                "position_id": ids[pos].astype("int64"),
+                "rcid": base["rcid"].to_numpy(),
+                "start_year": base["start_year"].to_numpy().astype("int32"),
+                "startdate": base["startdate"].to_numpy(),
+                "weight": base["weight"].to_numpy(),
+                "category": [r[1] for r in rows],
+                "keyword": [r[2] for r in rows],
+                "match_mode": [r[3] for r in rows],
+                "has_description": base["has_description"].to_numpy().astype("int32"),
+            }, columns=columns)
 
     return docs.mapInPandas(tag, HIT_SCHEMA)
 
 
-def keyword_hits(positions: DataFrame, pairs: DataFrame, engine: str = "automaton",
+def keyword_hits(positions: DataFrame, pairs: DataFrame, engine: str = "auto",
                  partitions: int | None = None) -> DataFrame:
     """One row per (position, category, keyword) whose keyword matches in its mode.
 
     ``positions`` carry position_id, rcid, start_year, startdate, weight and the
     text columns; ``pairs`` carry category, keyword, match_mode.  ``partitions``
-    spreads the matching, which is CPU-bound, over that many tasks.
+    spreads the matching, which is CPU-bound, over that many tasks.  ``engine``
+    is "join", "automaton" or "auto" (by the number of pairs).
     """
     docs = match_documents(positions)
     if partitions:
         docs = docs.repartition(partitions, "position_id")
-    pairs = checked_pairs(pairs)
+    pairs, n_pairs = checked_pairs(pairs)
+    if engine == "auto":
+        engine = "automaton" if n_pairs >= AUTOMATON_MIN_PAIRS else "join"
     if engine == "join":
         return match_join(docs, pairs)
     if engine == "automaton":

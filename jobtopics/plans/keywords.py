@@ -22,8 +22,9 @@ from jobtopics.session import run_folder
 from jobtopics.sources.sinks import write_partitioned
 
 # Matching engine used by the jobs: "automaton" (one multi-pattern pass per
-# text) or "join" (broadcast nested-loop join on contains / rlike).
-ENGINE = "automaton"
+# text), "join" (broadcast nested-loop join on contains / rlike) or "auto"
+# (chosen by the size of the dictionary).
+ENGINE = "auto"
 
 
 def _match_partitions(spark: SparkSession) -> int:
