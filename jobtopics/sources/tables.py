@@ -99,5 +99,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header and an explicit schema (no inference)."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Read CSV files written by ``write_csv``: header, explicit schema, ``\\N`` for null."""
+    return (spark.read.schema(schema).option("header", True).option("nullValue", "\\N")
+            .option("emptyValue", "").csv(path))
