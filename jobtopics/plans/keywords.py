@@ -233,6 +233,9 @@ dedup AS (
   SELECT DISTINCT t.position_id, t.category, t.rcid, t.start_year, c.start_month, t.weight
   FROM tagged t JOIN clean c USING (position_id))"""
 
+# The keyword CTEs after the clean-position CTE, for statements that extend them.
+KEYWORD_SQL_CTES = _WINDOW_CTE[len(CLEAN_POSITIONS_CTE) + 2:]
+
 KEYWORD_HITS_SUBSTRING_SQL = "WITH " + _WINDOW_CTE + \
     " SELECT * FROM all_hits WHERE match_mode = 'substring'"
 KEYWORD_HITS_WORD_SQL = "WITH " + _WINDOW_CTE + " SELECT * FROM all_hits WHERE match_mode = 'word'"

@@ -266,6 +266,9 @@ _MAPPING_WITH = ("WITH " + CLEAN_POSITIONS_CTE + ", " + ROLE_RESULTS_CTE + ", "
                  + DESCRIPTION_RESULTS_CTE + ", "
                  + ROLE_UNION_CTE.replace("{min_n}", str(SETTINGS.min_n)).replace("{min_rate}", str(SETTINGS.min_rate)) + " ")
 
+# The WITH clause of every role statement; other statements extend it.
+ROLE_SQL_WITH = _MAPPING_WITH
+
 ROLE_RESULTS_SQL = _MAPPING_WITH + "SELECT * FROM role_results"
 DESCRIPTION_RESULTS_SQL = _MAPPING_WITH + "SELECT * FROM description_results"
 ROLE_CATEGORY_UNION_SQL = _MAPPING_WITH + """SELECT role_k10000, sasb_categories,
