@@ -1,13 +1,18 @@
-"""Denominators and grids of the firm-month panels."""
+"""Firm-month panels: denominators, grids, role-based counts, shares and checks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobtopics.functions.categories import CATEGORIES
+from jobtopics.operators import mapping as mp
 from jobtopics.operators import panel
-from jobtopics.operators.positions import with_start_month
-from jobtopics.plans.common import clean
+from jobtopics.operators.positions import firm_identifiers, with_start_month
+from jobtopics.plans.common import clean, table, window_positions
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
+from jobtopics.session import run_folder
+from jobtopics.sources.sinks import write_missing_partitions
 
 
 def new_jobs_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,3 +41,117 @@ PANEL_GRID_SQL = "WITH " + CLEAN_POSITIONS_CTE + """
 SELECT f.rcid, strftime(m.d, '%Y-%m') AS start_month
 FROM (SELECT DISTINCT rcid FROM clean WHERE start_month IS NOT NULL) f,
      (SELECT unnest(generate_series(DATE '2007-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS d) m"""
+
+
+# ---- Role-based panels ------------------------------------------------------------
+
+def positions_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window positions whose fine role maps to at least one category, with the list."""
+    from jobtopics.plans.roles import mapping_of
+    positions = with_start_month(window_positions(spark, base_dir))
+    return mp.positions_by_role(positions, mapping_of(spark, base_dir)).select(
+        "position_id", "rcid", "start_month", "role_k10000", "weight", "sasb_categories")
+
+
+def long_month_role(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted job counts per firm, start month and category under the role mapping."""
+    return panel.count_by_category(panel.explode_categories(positions_by_role(spark, base_dir)),
+                                   ["rcid", "start_month", "category"])
+
+
+def role_panel_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balanced role-based monthly panel: every firm with any new job x 228 months,
+    26 weighted counts (0 when none) and the firm's identifiers."""
+    wide = panel.pivot_categories(long_month_role(spark, base_dir), ["rcid", "start_month"])
+    balanced = panel.balance(panel_grid(spark, base_dir), wide, ["rcid", "start_month"])
+    return panel.attach_identifiers(balanced, firm_identifiers(table(spark, base_dir, "firm_links")))
+
+
+def role_shares_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Role-based panel with the all-jobs denominator and 26 ``pct_`` shares on
+    every panel row (0 when the firm-month has no new job)."""
+    counts = role_panel_month(spark, base_dir)
+    return panel.shares(counts, new_jobs_month(spark, base_dir), ["rcid", "start_month"], how="left")
+
+
+def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum of each category column of the role-based monthly panel."""
+    p = role_panel_month(spark, base_dir)
+    wide = p.agg(*[F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0.0)).alias(c) for c in CATEGORIES])
+    return wide.unpivot([], CATEGORIES, "category", "total")
+
+
+def panel_nonzero_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the role-based monthly panel, rows with any tagged job, and their firms."""
+    p = role_panel_month(spark, base_dir)
+    nz = panel.any_category_positive()
+    return p.agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(nz, 1)).alias("n_nonzero"),
+                 F.count_distinct(F.when(nz, F.col("rcid"))).alias("n_firms"))
+
+
+def coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions the role mapping tags, and categories per tagged position."""
+    from jobtopics.plans.roles import mapping_of
+    return mp.coverage(window_positions(spark, base_dir), mapping_of(spark, base_dir))
+
+
+INCREMENTAL_COLUMNS = ["position_id", "rcid", "startdate", "role_k10000", "weight", "start_year"]
+
+
+def incremental_years(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write role-tagged window positions into one partition per start year,
+    skipping years already written; returns the stored table.
+
+    The mapping uses the same threshold setting as ``role_mapping``.  Years
+    found under ``out_path`` are left untouched, so a stopped run resumes with
+    the missing years and a rerun after success writes nothing.
+    """
+    from jobtopics.plans.roles import mapping_of
+    path = out_path or run_folder(spark, "positions_by_year")
+    rows = mp.positions_by_role(window_positions(spark, base_dir), mapping_of(spark, base_dir))
+    write_missing_partitions(spark, rows.select(*INCREMENTAL_COLUMNS), path, "start_year")
+    return spark.read.parquet(path).select(*[F.col(c) for c in INCREMENTAL_COLUMNS[:-1]],
+                                           F.col("start_year").cast("int"))
+
+
+# ---- Reference SQL of the role-based panels -------------------------------------
+
+def _role_sql():
+    from jobtopics.plans.roles import ROLE_SQL_WITH
+    return ROLE_SQL_WITH.rstrip() + """,
+pbr AS (
+  SELECT c.position_id, c.rcid, c.start_month, c.role_k10000, c.weight, m.sasb_categories,
+         c.startdate, c.start_year
+  FROM clean c JOIN mapping m ON m.role_k10000 = c.role_k10000
+  WHERE c.start_year BETWEEN 2007 AND 2025 AND len(m.sasb_categories) > 0),
+lmr AS (
+  SELECT rcid, start_month, cat AS category,
+         coalesce(CAST(sum(CAST(weight AS DECIMAL(38,12))) AS DOUBLE), 0) AS job_weighted_count
+  FROM (SELECT rcid, start_month, weight, unnest(sasb_categories) AS cat FROM pbr)
+  GROUP BY rcid, start_month, cat),
+grid AS (
+  SELECT f.rcid, strftime(m.d, '%Y-%m') AS start_month
+  FROM (SELECT DISTINCT rcid FROM clean WHERE start_month IS NOT NULL) f,
+       (SELECT unnest(generate_series(DATE '2007-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS d) m)
+"""
+
+
+POSITIONS_BY_ROLE_SQL = _role_sql() + """SELECT position_id, rcid, start_month, role_k10000, weight,
+  sasb_categories FROM pbr"""
+LONG_MONTH_ROLE_SQL = _role_sql() + "SELECT * FROM lmr"
+CATEGORY_TOTALS_SQL = _role_sql() + """SELECT c.category, coalesce(sum(l.job_weighted_count), 0.0) AS total
+FROM (SELECT unnest(""" + "[" + ", ".join("'" + c + "'" for c in CATEGORIES) + "]" + """) AS category) c
+LEFT JOIN lmr l ON l.category = c.category AND (l.rcid, l.start_month) IN (SELECT (rcid, start_month) FROM grid)
+GROUP BY c.category"""
+PANEL_NONZERO_ROWS_SQL = _role_sql() + """SELECT (SELECT count(*) FROM grid) AS n_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT g.rcid, g.start_month FROM grid g
+                         JOIN lmr l USING (rcid, start_month) WHERE l.job_weighted_count > 0)) AS n_nonzero,
+  (SELECT count(DISTINCT g.rcid) FROM grid g JOIN lmr l USING (rcid, start_month)
+   WHERE l.job_weighted_count > 0) AS n_firms"""
+COVERAGE_SQL = _role_sql() + """SELECT count(*) AS n_positions, count(m.role_k10000) AS n_tagged,
+  CASE WHEN count(*) > 0 THEN count(m.role_k10000) * 100.0 / count(*) END AS pct_tagged,
+  avg(len(m.sasb_categories)) AS mean_categories
+FROM clean c LEFT JOIN (SELECT * FROM mapping WHERE len(sasb_categories) > 0) m USING (role_k10000)
+WHERE c.start_year BETWEEN 2007 AND 2025"""
+INCREMENTAL_YEARS_SQL = _role_sql() + """SELECT position_id, rcid, startdate, role_k10000, weight,
+  start_year FROM pbr"""
