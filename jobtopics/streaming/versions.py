@@ -1,0 +1,70 @@
+"""Keep the latest delivered version of each key while rows arrive as a stream.
+
+``version_changes`` is a stateful streaming operator keyed by the row key: the
+state of a key is the order value (``loaded_at``) of its current version plus a
+few value columns.  For every key whose version advances in a micro-batch it
+emits one row: the new version's columns and, when there was an earlier
+version, the state's previous values (``prev_`` columns).  Exact repeats and
+older versions arriving late emit nothing, so the current version of a key
+never depends on arrival order.  The state lives in the query's checkpoint, so
+a restarted query neither forgets versions nor emits them twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+
+def change_schema(schema: StructType, key: str, order: str, pass_cols, state_cols) -> StructType:
+    fields = {f.name: f for f in schema.fields}
+    out = [fields[key], fields[order]] + [fields[c] for c in pass_cols]
+    out.append(StructField("had_prev", BooleanType(), False))
+    out += [StructField(f"prev_{c}", fields[c].dataType, True) for c in state_cols]
+    return StructType(out)
+
+
+def version_changes(stream: DataFrame, key: str, order: str, pass_cols, state_cols) -> DataFrame:
+    """Rows of keys whose version advanced, with the previous version's ``state_cols``.
+
+    ``pass_cols`` are taken from the new version's row; ``state_cols`` (a subset
+    kept small, since it is held per key) are also stored in the state.
+    """
+    pass_cols, state_cols = list(pass_cols), list(state_cols)
+    out_schema = change_schema(stream.schema, key, order, pass_cols, state_cols)
+    fields = {f.name: f for f in stream.schema.fields}
+    state_schema = StructType([fields[order]] + [fields[c] for c in state_cols])
+    out_names = [f.name for f in out_schema.fields]
+
+    def step(key_value, pdfs, state):
+        import pandas as pd
+
+        best = None
+        for pdf in pdfs:
+            if len(pdf) == 0:
+                continue
+            row = pdf.loc[pdf[order].idxmax()]
+            if best is None or row[order] > best[order]:
+                best = row
+        if best is None:
+            return
+        prev = state.get if state.exists else None
+        if prev is not None and pd.Timestamp(prev[0]) >= pd.Timestamp(best[order]):
+            return
+
+        def clean(v):
+            return None if (v is None or (isinstance(v, float) and v != v) or v is pd.NaT) else v
+
+        new_state = tuple([best[order].to_pydatetime()] + [clean(best[c]) for c in state_cols])
+        state.update(new_state)
+        rec = {key: key_value[0], order: best[order]}
+        for c in pass_cols:
+            rec[c] = clean(best[c])
+        rec["had_prev"] = prev is not None
+        for i, c in enumerate(state_cols):
+            rec[f"prev_{c}"] = clean(prev[i + 1]) if prev is not None else None
+        yield pd.DataFrame([rec], columns=out_names)
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
