@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtopics.operators.positions import clean_positions, filter_years, with_start_year
+from jobtopics.session import checkpoint_root
 from jobtopics.sources.tables import read_table
 
 
@@ -21,3 +22,16 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean positions that started in the analysis window (2007 to 2025)."""
     return filter_years(clean(spark, base_dir))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a plan reads the same costly intermediate twice (for example a
+    keyword-matched table feeding both the counts and the firm list of a
+    balanced panel): later uses read the stored rows from the session's shared
+    checkpoint folder instead of repeating the work, and a lost executor does
+    not send Spark back to the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,7 +16,7 @@ from jobtopics.functions.dates import month_of
 from jobtopics.operators import keywords as kw
 from jobtopics.operators import panel
 from jobtopics.operators.positions import firm_identifiers
-from jobtopics.plans.common import table, window_positions
+from jobtopics.plans.common import materialize, table, window_positions
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
 from jobtopics.session import run_folder
 from jobtopics.sources.sinks import write_partitioned
@@ -161,8 +161,11 @@ def long_month_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def panel_keyword_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced yearly panel: firms with any tagged job x 2007..2025, 26 weighted
-    counts (0 when none) and the firm's identifiers."""
-    long = long_year_keyword(spark, base_dir)
+    counts (0 when none) and the firm's identifiers.
+
+    The long counts feed both the values and the firm list, so they are
+    materialized once rather than matching every position twice."""
+    long = materialize(long_year_keyword(spark, base_dir))
     wide = panel.pivot_categories(long, ["rcid", "year"])
     grid = panel.year_grid(long.select("rcid").distinct())
     balanced = panel.balance(grid, wide, ["rcid", "year"])
@@ -171,8 +174,10 @@ def panel_keyword_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def panel_keyword_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Balanced monthly panel: firms with any tagged job x 228 months, 26 counts, identifiers."""
-    long = long_month_keyword(spark, base_dir)
+    """Balanced monthly panel: firms with any tagged job x 228 months, 26 counts, identifiers.
+
+    The long counts are materialized once (see ``panel_keyword_year``)."""
+    long = materialize(long_month_keyword(spark, base_dir))
     wide = panel.pivot_categories(long, ["rcid", "start_month"])
     grid = panel.month_grid(long.select("rcid").distinct())
     balanced = panel.balance(grid, wide, ["rcid", "start_month"])

@@ -16,7 +16,7 @@ from jobtopics.operators import results as res
 from jobtopics.operators import sampling as smp
 from jobtopics.operators.positions import filter_years
 from jobtopics.plans import keywords, roles
-from jobtopics.plans.common import table, window_positions
+from jobtopics.plans.common import materialize, table, window_positions
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
 from jobtopics.session import run_folder
 from jobtopics.sources.sinks import write_parquet
@@ -114,8 +114,12 @@ def method_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hit_rate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions hit and hit rate per category and method on the random sample,
-    with a per-method total of positions with any category."""
-    lists = method_lists(spark, base_dir)
+    with a per-method total of positions with any category.
+
+    The per-position lists (one row per sampled position) are materialized
+    once, so the sample size, the category counts and the totals all read the
+    stored rows instead of re-running the three tagging methods."""
+    lists = materialize(method_lists(spark, base_dir))
     size = F.lit(lists.count())
     methods = ["keyword", "role_title", "two_step"]
     long = lists.select("position_id", F.explode(F.array(*[
