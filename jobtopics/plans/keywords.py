@@ -211,7 +211,7 @@ def shares_active(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.attach_identifiers(out, ids)
 
 
-# Reference SQL of the keyword jobs.  Window positions, mode pairs, and the
+# SQL restatements of the keyword jobs.  Window positions, mode pairs, and the
 # match rules restated in SQL: contains for substring, a boundary regex for word.
 _WINDOW_CTE = CLEAN_POSITIONS_CTE + """,
 docs AS (

@@ -114,7 +114,7 @@ def incremental_years(spark: SparkSession, base_dir: str, out_path: str | None =
                                            F.col("start_year").cast("int"))
 
 
-# ---- Reference SQL of the role-based panels -------------------------------------
+# ---- SQL restatements of the role-based panels -------------------------------------
 
 def _role_sql():
     from jobtopics.plans.roles import ROLE_SQL_WITH

@@ -109,7 +109,7 @@ def approx_jobs_per_role_quantiles(spark: SparkSession, base_dir: str) -> DataFr
     return profile.approx_role_size_quantiles(clean(spark, base_dir))
 
 
-# ---- Reference SQL -------------------------------------------------------------
+# ---- SQL restatements -------------------------------------------------------------
 
 _TRIPLES_CTE = CLEAN_POSITIONS_CTE + """,
 triples AS (

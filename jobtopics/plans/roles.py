@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from jobtopics.functions.categories import CATEGORIES
 from jobtopics.operators import mapping as mp
 from jobtopics.operators import results as res
-from jobtopics.plans.common import clean, table
+from jobtopics.operators.positions import clean_positions
+from jobtopics.plans.common import materialize, table
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
 from jobtopics.session import run_folder
 from jobtopics.sources.sinks import write_csv, write_parquet
@@ -71,8 +72,20 @@ def ncats_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sampled(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Description-classified jobs with their fine role."""
-    return mp.sampled_jobs(description_results_of(spark, base_dir), clean(spark, base_dir))
+    """Description-classified jobs with their fine role, materialized once.
+
+    Only the classified positions are needed, so the raw rows are cut to their
+    ids before the latest-version step (which is keyed by position_id, so the
+    result is the same) instead of cleaning the whole position table.  The
+    table is bounded by the classifier output and feeds the rates, sizes and
+    job counts of the mapping, so it is stored once rather than recomputed by
+    each of them.
+    """
+    results = description_results_of(spark, base_dir)
+    raw = table(spark, base_dir, "job_positions").join(
+        results.select("position_id"), on="position_id", how="left_semi")
+    positions = clean_positions(raw, table(spark, base_dir, "firm_links"))
+    return materialize(mp.sampled_jobs(results, positions))
 
 
 def unmatched_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,9 +118,10 @@ def assign_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
     return fallback(spark, base_dir)
 
 
-def mapping_of(spark: SparkSession, base_dir: str, settings: mp.MappingSettings = SETTINGS) -> DataFrame:
-    """The final role mapping as a lazy plan."""
-    jobs = sampled(spark, base_dir)
+def mapping_of(spark: SparkSession, base_dir: str, settings: mp.MappingSettings = SETTINGS,
+               jobs: DataFrame | None = None) -> DataFrame:
+    """The final role mapping as a plan over the (stored) sampled jobs."""
+    jobs = jobs if jobs is not None else sampled(spark, base_dir)
     union = role_union(spark, base_dir)
     rates, sizes = mp.category_rates(jobs, union)
     return mp.role_mapping(union, mp.assign_fallback(rates, sizes, settings), mp.jobs_per_role(jobs))
@@ -121,9 +135,10 @@ def role_mapping(spark: SparkSession, base_dir: str, out_path: str | None = None
     mapping) is written beside it as ``unmatched_without_jobs``.
     """
     path = out_path or run_folder(spark, "role_mapping")
-    write_parquet(mapping_of(spark, base_dir, settings), f"{path}/mapping")
+    jobs = sampled(spark, base_dir)
+    write_parquet(mapping_of(spark, base_dir, settings, jobs), f"{path}/mapping")
     union = role_union(spark, base_dir)
-    _, sizes = mp.category_rates(sampled(spark, base_dir), union)
+    _, sizes = mp.category_rates(jobs, union)
     write_parquet(mp.unmatched_without_jobs(union, sizes).agg(F.count(F.lit(1)).alias("n_roles")),
                   f"{path}/unmatched_without_jobs")
     return spark.read.parquet(f"{path}/mapping")
@@ -177,7 +192,7 @@ def jobs_per_role_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max"))
 
 
-# ---- Reference SQL -------------------------------------------------------------
+# ---- SQL restatements -------------------------------------------------------------
 
 _VALID_SQL = "[" + ", ".join("'" + c + "'" for c in CATEGORIES) + "]"
 

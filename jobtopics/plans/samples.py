@@ -139,7 +139,7 @@ def hit_rate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return full.withColumn("rate_pct", F.round(F.col("n") * 100.0 / size, 3))
 
 
-# ---- Reference SQL -------------------------------------------------------------
+# ---- SQL restatements -------------------------------------------------------------
 
 _WINDOW_CTE = CLEAN_POSITIONS_CTE + """,
 win AS (SELECT * FROM clean WHERE start_year BETWEEN 2007 AND 2025)"""

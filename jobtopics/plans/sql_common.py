@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL statements of the jobs.
+"""SQL fragments shared by the SQL restatements of the jobs.
 
 The statements restate, in plain SQL over the base tables, what each job
 returns; the tests run them on DuckDB and compare with the Spark result.
