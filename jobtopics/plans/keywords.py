@@ -200,6 +200,21 @@ def firms_with_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("year", F.coalesce("n_firms", F.lit(0)).cast("bigint").alias("n_firms")))
 
 
+def keyword_year_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality check of the yearly keyword panel: per start year 2007..2025 and
+    each of the 26 categories, the weighted count summed over all firms (0 when
+    none).  Summed exactly from the deduplicated hits, which equals summing the
+    panel's category column over its rows of that year."""
+    dedup = hits_dedup(spark, base_dir).withColumnRenamed("start_year", "year")
+    sums = dedup.groupBy("year", "category").agg(panel.weighted_sum("weight").alias("total"))
+    grid = spark.range(1).select(
+        F.explode(F.array(*[F.lit(y) for y in panel.PANEL_YEARS])).alias("year"),
+    ).select("year", F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("category"))
+    return (grid.join(sums, on=["year", "category"], how="left")
+            .select(F.col("year").cast("int").alias("year"), "category",
+                    F.coalesce("total", F.lit(0.0)).alias("total")))
+
+
 def shares_active(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword monthly shares on firm-months with any new job (2007-01..2025-12):
     26 counts, the all-jobs denominator, 26 ``pct_`` shares, identifiers."""
@@ -269,3 +284,11 @@ long AS (SELECT rcid, start_year AS year, category, sum(CAST(weight AS DECIMAL(3
 SELECT CAST(y.year AS INTEGER) AS year, count(DISTINCT l.rcid) AS n_firms
 FROM range(2007, 2026) y(year) LEFT JOIN long l ON l.year = y.year AND l.w > 0
 GROUP BY y.year"""
+KEYWORD_YEAR_TOTALS_SQL = "WITH " + _WINDOW_CTE + """,
+sums AS (SELECT start_year AS year, category,
+                CAST(sum(CAST(weight AS DECIMAL(38,12))) AS DOUBLE) AS total
+         FROM dedup GROUP BY ALL),
+cats AS (SELECT unnest([""" + ", ".join("'" + c.replace("'", "''") + "'" for c in CATEGORIES) + """]) AS category)
+SELECT CAST(y.year AS INTEGER) AS year, c.category, coalesce(s.total, 0.0) AS total
+FROM range(2007, 2026) y(year) CROSS JOIN cats c
+LEFT JOIN sums s ON s.year = y.year AND s.category = c.category"""

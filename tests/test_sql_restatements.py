@@ -28,6 +28,7 @@ CASES = [
     (keywords.long_year_keyword, keywords.LONG_YEAR_KEYWORD_SQL),
     (keywords.long_month_keyword, keywords.LONG_MONTH_KEYWORD_SQL),
     (keywords.firms_with_jobs, keywords.FIRMS_WITH_JOBS_SQL),
+    (keywords.keyword_year_totals, keywords.KEYWORD_YEAR_TOTALS_SQL),
     (roles.role_results, roles.ROLE_RESULTS_SQL),
     (roles.description_results, roles.DESCRIPTION_RESULTS_SQL),
     (roles.role_category_union, roles.ROLE_CATEGORY_UNION_SQL),
