@@ -12,10 +12,29 @@ a restarted query neither forgets versions nor emits them twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> str:
+    """Keep streaming state in RocksDB unless the session sets a provider.
+
+    The state of ``version_changes`` is one row per key ever delivered (a late
+    correction must still find the version it replaces), so it grows with the
+    data.  The default provider holds all of it in executor memory; RocksDB keeps
+    it on the executors' disks and uploads changelogs and snapshots to the
+    query's checkpoint.  A restarted query keeps the provider recorded in its
+    checkpoint.  Returns the provider in effect.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, None) is None:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark.conf.get(STATE_PROVIDER_CONF)
+
 
 def change_schema(schema: StructType, key: str, order: str, pass_cols, state_cols) -> StructType:
     fields = {f.name: f for f in schema.fields}

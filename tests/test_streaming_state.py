@@ -1,0 +1,89 @@
+"""The keyed latest-version operator on a file stream of small deliveries."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from jobtopics.streaming.versions import (ROCKSDB_PROVIDER, STATE_PROVIDER_CONF,
+                                          use_disk_state_store, version_changes)
+
+T0, T1, T2, T3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3, 4))
+SCHEMA = pa.schema([("position_id", pa.int64()), ("loaded_at", pa.timestamp("us")),
+                    ("rcid", pa.int64()), ("weight", pa.float64())])
+
+# Made-up deliveries, one file per micro-batch: a correction of position 1, an
+# exact repeat of position 2, an older version of position 2 arriving late, a
+# repeat of position 1's current version and a correction of position 3.
+DELIVERIES = [
+    [(1, T1, 10, 1.0), (2, T1, 10, 2.0), (2, T1, 10, 2.0)],
+    [(1, T2, 11, 1.5), (3, T1, 12, 3.0), (2, T0, 10, 9.0)],
+    [(1, T2, 11, 1.5), (3, T3, 12, 4.0)],
+]
+
+EXPECTED = {
+    (0, 1, T1, 10, 1.0, False, None, None),
+    (0, 2, T1, 10, 2.0, False, None, None),
+    (1, 1, T2, 11, 1.5, True, 10, 1.0),
+    (1, 3, T1, 12, 3.0, False, None, None),
+    (2, 3, T3, 12, 4.0, True, 12, 3.0),
+}
+
+
+def _write_deliveries(folder: str) -> None:
+    for i, rows in enumerate(DELIVERIES):
+        cols = list(zip(*rows))
+        table = pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, SCHEMA)],
+                                     schema=SCHEMA)
+        pq.write_table(table, os.path.join(folder, f"delivery-{i:03d}.parquet"))
+
+
+def _run(spark, source: str, checkpoint: str) -> set:
+    stream = (spark.readStream.schema("position_id bigint, loaded_at timestamp, rcid bigint, weight double")
+              .option("maxFilesPerTrigger", 1).parquet(source))
+    changes = version_changes(stream, "position_id", "loaded_at", ["rcid", "weight"], ["rcid", "weight"])
+    seen = set()
+
+    def sink(batch, batch_id):
+        for r in batch.collect():
+            seen.add((batch_id, r.position_id, r.loaded_at, r.rcid, r.weight, r.had_prev,
+                      r.prev_rcid, r.prev_weight))
+
+    query = (changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return seen
+
+
+def test_versions_advance_once_per_key_with_disk_state(spark):
+    before = spark.conf.get(STATE_PROVIDER_CONF, None)
+    spark.conf.unset(STATE_PROVIDER_CONF)
+    try:
+        assert use_disk_state_store(spark) == ROCKSDB_PROVIDER
+        root = tempfile.mkdtemp(prefix="jobtopics-stream-")
+        source = os.path.join(root, "in")
+        os.makedirs(source)
+        _write_deliveries(source)
+        assert _run(spark, source, os.path.join(root, "ckpt")) == EXPECTED
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, before)
+
+
+def test_a_provider_set_by_the_session_is_kept(spark):
+    before = spark.conf.get(STATE_PROVIDER_CONF, None)
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_PROVIDER_CONF, chosen)
+    try:
+        assert use_disk_state_store(spark) == chosen
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, before)
