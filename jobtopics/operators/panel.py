@@ -44,6 +44,35 @@ def all_new_jobs(clean: DataFrame) -> DataFrame:
             .agg(weighted_sum("weight").alias("all_new_jobs_weighted")))
 
 
+def firm_month_totals(positions: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Per rcid and start month, in one aggregate: the weighted count of all new
+    jobs and, for each of the 26 categories, of the window-year jobs whose fine
+    role maps to it.
+
+    ``positions`` has rcid, start_year, start_month, weight and role_k10000;
+    ``mapped`` has one row per role with a duplicate-free ``sasb_categories``
+    list (sorted distinct unions, grouped fallback categories), so a job adds its
+    weight to a category at most once, as exploding the list would.  The mapping
+    is bounded by the role vocabulary and joins without shuffling the positions
+    while it is under the broadcast threshold.  Because the denominator and the
+    category counts come from the same rows, a panel and its shares need a
+    single pass over the positions instead of one per branch.
+    """
+    rows = (positions.filter(F.col("start_month").isNotNull())
+            .join(mapped, on="role_k10000", how="left"))
+    w = F.col("weight").cast(WEIGHT_DECIMAL)
+    zero = F.lit(0).cast(WEIGHT_DECIMAL)
+    in_window = F.col("start_year").between(FIRST_YEAR, LAST_YEAR)
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), zero).cast("double")
+
+    return rows.groupBy("rcid", "start_month").agg(
+        total(w).alias("all_new_jobs_weighted"),
+        *[total(F.when(in_window & F.array_contains("sasb_categories", c), w)).alias(c)
+          for c in CATEGORIES])
+
+
 def pivot_categories(long: DataFrame, keys: list[str], value: str = "job_weighted_count") -> DataFrame:
     """Long (keys, category, value) to wide: one column per category, 0 when absent.
 
@@ -88,11 +117,17 @@ def shares(panel: DataFrame, denominators: DataFrame, keys: list[str], how: str)
     ``how='left'`` keeps every panel row; ``how='right'`` keeps only rows with a
     denominator (firm-months with any new job), category counts then filled with 0.
     """
-    joined = panel.join(denominators, on=keys, how=how)
+    return with_shares(panel.join(denominators, on=keys, how=how), keys)
+
+
+def with_shares(joined: DataFrame, keys: list[str]) -> DataFrame:
+    """26 ``pct_`` shares of rows that already carry ``all_new_jobs_weighted``
+    (0 when it is 0 or missing), after the keys, counts and other columns."""
+    rest = joined.drop("all_new_jobs_weighted")
     den = F.col("all_new_jobs_weighted")
     counts = [F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(c) for c in CATEGORIES]
     pct = [F.when(den > 0, F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) / den).otherwise(F.lit(0.0))
            .alias(f"pct_{c}") for c in CATEGORIES]
-    others = [c for c in panel.columns if c not in keys and c not in CATEGORIES]
+    others = [c for c in rest.columns if c not in keys and c not in CATEGORIES]
     return joined.select(*keys, *counts, *[F.col(c) for c in others],
                          den.alias("all_new_jobs_weighted"), *pct)

@@ -9,7 +9,7 @@ from jobtopics.functions.categories import CATEGORIES
 from jobtopics.operators import mapping as mp
 from jobtopics.operators import panel
 from jobtopics.operators.positions import firm_identifiers, with_start_month
-from jobtopics.plans.common import clean, table, window_positions
+from jobtopics.plans.common import clean, materialize, table, window_positions
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
 from jobtopics.session import run_folder
 from jobtopics.sources.sinks import write_missing_partitions
@@ -59,19 +59,43 @@ def long_month_role(spark: SparkSession, base_dir: str) -> DataFrame:
                                    ["rcid", "start_month", "category"])
 
 
+def role_firm_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per firm-month with any new job: all new jobs and the 26 role-mapped counts.
+
+    One pass over the clean positions, stored once (reliable checkpoint): the
+    panel's firm list, its counts and its share denominator all read these rows,
+    so the positions are shuffled once however many branches the panel has.
+    """
+    from jobtopics.plans.roles import mapping_of
+    positions = with_start_month(clean(spark, base_dir)).select(
+        "rcid", "start_year", "start_month", "weight", "role_k10000")
+    return materialize(panel.firm_month_totals(positions, mp.mapped_roles(mapping_of(spark, base_dir))))
+
+
+def _balanced_role_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every firm with any new job x 228 months, left-joined to its firm-month
+    totals (counts 0 and denominator null where the firm-month has no new job)."""
+    keys = ["rcid", "start_month"]
+    monthly = role_firm_months(spark, base_dir)
+    grid = panel.month_grid(monthly.select("rcid").distinct())
+    joined = grid.join(monthly, on=keys, how="left")
+    return joined.select(*keys, *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(c) for c in CATEGORIES],
+                         "all_new_jobs_weighted")
+
+
 def role_panel_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced role-based monthly panel: every firm with any new job x 228 months,
     26 weighted counts (0 when none) and the firm's identifiers."""
-    wide = panel.pivot_categories(long_month_role(spark, base_dir), ["rcid", "start_month"])
-    balanced = panel.balance(panel_grid(spark, base_dir), wide, ["rcid", "start_month"])
+    balanced = _balanced_role_months(spark, base_dir).drop("all_new_jobs_weighted")
     return panel.attach_identifiers(balanced, firm_identifiers(table(spark, base_dir, "firm_links")))
 
 
 def role_shares_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Role-based panel with the all-jobs denominator and 26 ``pct_`` shares on
     every panel row (0 when the firm-month has no new job)."""
-    counts = role_panel_month(spark, base_dir)
-    return panel.shares(counts, new_jobs_month(spark, base_dir), ["rcid", "start_month"], how="left")
+    balanced = panel.attach_identifiers(_balanced_role_months(spark, base_dir),
+                                        firm_identifiers(table(spark, base_dir, "firm_links")))
+    return panel.with_shares(balanced, ["rcid", "start_month"])
 
 
 def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
