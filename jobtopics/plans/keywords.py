@@ -217,11 +217,17 @@ def keyword_year_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shares_active(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyword monthly shares on firm-months with any new job (2007-01..2025-12):
-    26 counts, the all-jobs denominator, 26 ``pct_`` shares, identifiers."""
+    26 counts, the all-jobs denominator, 26 ``pct_`` shares, identifiers.
+
+    Only firm-months with a new job are kept, and every firm-month with a
+    tagged job has one, so the sparse category counts are joined straight to
+    the denominators (counts 0 where none); the balanced grid of the monthly
+    panel is not built, since all its other rows would be dropped again."""
     from jobtopics.plans.panels import new_jobs_month
-    balanced = panel_keyword_month(spark, base_dir).select("rcid", "start_month", *CATEGORIES)
+    keys = ["rcid", "start_month"]
+    wide = panel.pivot_categories(long_month_keyword(spark, base_dir), keys)
     den = new_jobs_month(spark, base_dir).filter(F.col("start_month").isin(panel.PANEL_MONTHS))
-    out = panel.shares(balanced, den, ["rcid", "start_month"], how="right")
+    out = panel.shares(wide, den, keys, how="right")
     ids = firm_identifiers(table(spark, base_dir, "firm_links"))
     return panel.attach_identifiers(out, ids)
 

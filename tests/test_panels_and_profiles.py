@@ -94,6 +94,10 @@ def test_keyword_shares_keep_only_firm_months_with_new_jobs(spark, base):
     for c in CATEGORIES:
         for x, y, p in zip(got[c], got["all_new_jobs_weighted"], got[f"pct_{c}"]):
             assert math.isclose(p, x / y if y > 0 else 0.0, rel_tol=1e-9, abs_tol=1e-12)
+    long = _pdf(keywords.long_month_keyword(spark, base))
+    want = _wide_from_long(long, ["rcid", "start_month"], got[["rcid", "start_month"]])
+    _assert_frames_close(got.sort_values(["rcid", "start_month"]).reset_index(drop=True), want,
+                         CATEGORIES)
 
 
 def test_firm_identifiers_one_existing_row_per_firm(spark, base):
