@@ -14,7 +14,10 @@ SEED = 42
 
 # Digits of the hash read as a number for the cutoff: 15 hex digits fit a long.
 _PREFIX_DIGITS = 15
-_PREFIX_RANGE = 16 ** _PREFIX_DIGITS
+
+# Buckets per doubling of the hash prefix in the cutoff histogram: the rows kept
+# for the final sort exceed n by at most one bucket, about 9 % in expectation.
+_BUCKETS_PER_DOUBLING = 8
 
 
 def hash_order(key: str = "position_id", seed: int = SEED) -> Column:
@@ -26,28 +29,36 @@ def _prefix(h: Column) -> Column:
     return F.conv(F.substring(h, 1, _PREFIX_DIGITS), 16, 10).cast("long")
 
 
+def _bucket(prefix: Column) -> Column:
+    """Log-scale bucket of a hash prefix; never decreases as the prefix grows."""
+    return F.floor(F.log2(prefix.cast("double") + F.lit(1.0)) * _BUCKETS_PER_DOUBLING).cast("int")
+
+
 def top_n_by_hash(df: DataFrame, n: int, key: str = "position_id", seed: int = SEED) -> DataFrame:
     """The ``n`` rows of ``df`` first in hash order (all when fewer).
 
     A global ``orderBy().limit(n)`` would send n rows from every task to one
-    task.  Instead the hash prefix is cut at a value expected to keep about
-    1.2 n rows (the hash is uniform), the kept rows are counted, the cut is
-    widened in the rare case they are fewer than n, and only the kept rows are
-    sorted.  Every row of the true top n has a prefix at or below the cut, so
-    the result is exact.
+    task.  Instead one aggregate counts the rows per log-scale bucket of the
+    hash prefix (at most about 500 buckets, so the histogram is small on the
+    driver); the fewest leading buckets that hold n rows give the cut, and only
+    the rows up to that cut are sorted.  The bucket never decreases as the hash
+    grows, so the kept rows are a prefix of the hash order and contain every row
+    of the true top n: the result is exact.  The input is read twice.  Rows
+    with a null key have no hash and are left out unless all rows fit in n.
     """
-    hashed = df.withColumn("_h", hash_order(key, seed)).withColumn("_p", _prefix(F.col("_h")))
-    total = hashed.count()
+    hashed = df.withColumn("_h", hash_order(key, seed)).withColumn("_b", _bucket(_prefix(F.col("_h"))))
+    counts = hashed.groupBy("_b").count().collect()
+    total = sum(r["count"] for r in counts)
     if total <= n:
-        return hashed.drop("_h", "_p")
-    frac = min(1.0, 1.2 * n / total + 1e-9)
-    while True:
-        cut = int(frac * _PREFIX_RANGE)
-        kept = hashed.filter(F.col("_p") <= F.lit(cut))
-        if frac >= 1.0 or kept.count() >= n:
+        return df
+    cut, seen = None, 0
+    for b, c in sorted((r["_b"], r["count"]) for r in counts if r["_b"] is not None):
+        cut, seen = b, seen + c
+        if seen >= n:
             break
-        frac = min(1.0, frac * 2)
-    return kept.orderBy("_h", key).limit(n).drop("_h", "_p")
+    if n <= 0 or cut is None:
+        return df.filter(F.lit(False))
+    return hashed.filter(F.col("_b") <= F.lit(cut)).orderBy("_h", key).limit(n).drop("_h", "_b")
 
 
 def per_stratum_top(df: DataFrame, stratum: str, quota: int, key: str = "position_id",

@@ -252,6 +252,14 @@ def test_top_n_by_hash_equals_full_sort(spark, n):
     assert got == sorted(_md5_rank(ids)[:n])
 
 
+@pytest.mark.parametrize("n", [1, 999, 5_000, 19_999])
+def test_top_n_by_hash_cut_spans_many_buckets(spark, n):
+    ids = list(range(10_000, 30_000))
+    df = spark.range(10_000, 30_000).withColumnRenamed("id", "position_id").repartition(7)
+    got = sorted(r.position_id for r in smp.top_n_by_hash(df, n).collect())
+    assert got == sorted(_md5_rank(ids)[:n])
+
+
 def test_per_stratum_top_with_a_hot_stratum(spark):
     rows = [(i, "hot") for i in range(1, 401)] + [(i, f"s{i % 7}") for i in range(401, 450)] \
         + [(450, None)]
