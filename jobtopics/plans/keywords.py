@@ -95,11 +95,29 @@ def blocked_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return _hits(spark, base_dir, blocked)
 
 
-def tagged_hits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hits of both modes minus blocked keywords, as a lazy plan."""
+def allowed_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of both modes minus blocked keywords."""
     allowed, _ = kw.split_blocked(mode_pairs(spark, base_dir),
                                   table(spark, base_dir, "keyword_blocklist"))
-    return _hits(spark, base_dir, allowed)
+    return allowed
+
+
+def tagged_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits of both modes minus blocked keywords, as a lazy plan."""
+    return _hits(spark, base_dir, allowed_pairs(spark, base_dir))
+
+
+def categories_of(spark: SparkSession, base_dir: str, positions: DataFrame) -> DataFrame:
+    """Sorted distinct keyword categories of the given clean window positions.
+
+    For a subset such as a sample, only those positions' texts are matched, so
+    the cost follows the subset, not the whole table.  Positions without a hit
+    have no row.
+    """
+    hits = kw.keyword_hits(positions, allowed_pairs(spark, base_dir), engine=ENGINE,
+                           partitions=_match_partitions(spark))
+    return (hits.groupBy("position_id")
+            .agg(F.array_sort(F.collect_set("category")).alias("categories")))
 
 
 HITS_SCHEMA = StructType([f for f in kw.HIT_SCHEMA.fields

@@ -34,10 +34,20 @@ DESCRIPTION_TEMPLATE = ("Job description:\n{description}\n"
                         "Return JSON with sasb_categories and confidence.")
 
 
-def random_sample_of(spark: SparkSession, base_dir: str, n: int = RANDOM_SAMPLE_SIZE) -> DataFrame:
+def sampled_positions(spark: SparkSession, base_dir: str, n: int = RANDOM_SAMPLE_SIZE) -> DataFrame:
+    """Clean window positions of the uniform sample, all columns.
+
+    The sample is drawn on ids alone; the wide columns are fetched afterwards by
+    a semi-join on the id, the key of the latest-version window, so only
+    sampled rows carry their texts.
+    """
     positions = window_positions(spark, base_dir)
     ids = smp.top_n_by_hash(positions.select("position_id"), n)
-    return positions.join(ids, on="position_id", how="left_semi").select(*RANDOM_SAMPLE_COLUMNS)
+    return positions.join(ids, on="position_id", how="left_semi")
+
+
+def random_sample_of(spark: SparkSession, base_dir: str, n: int = RANDOM_SAMPLE_SIZE) -> DataFrame:
+    return sampled_positions(spark, base_dir, n).select(*RANDOM_SAMPLE_COLUMNS)
 
 
 def random_sample(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,9 +108,14 @@ TOTAL_LABEL = "TOTAL (any category)"
 
 
 def method_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sampled position, its category list under each of the three methods."""
-    sample = random_sample_of(spark, base_dir).select("position_id", *ROLE_TRIPLE)
-    kw = keywords.position_categories(spark, base_dir).withColumnRenamed("categories", "keyword")
+    """Per sampled position, its category list under each of the three methods.
+
+    The sampled positions (at most the sample size) are stored once; the
+    keyword matcher reads only their texts, not the whole position table.
+    """
+    sampled = materialize(sampled_positions(spark, base_dir))
+    sample = sampled.select("position_id", *ROLE_TRIPLE)
+    kw = keywords.categories_of(spark, base_dir, sampled).withColumnRenamed("categories", "keyword")
     by_triple = (roles.role_results_of(spark, base_dir)
                  .select(*ROLE_TRIPLE, F.explode_outer("sasb_categories").alias("_c"))
                  .groupBy(*ROLE_TRIPLE).agg(F.array_sort(F.collect_set("_c")).alias("role_title")))
