@@ -102,8 +102,16 @@ def allowed_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return allowed
 
 
-def tagged_hits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hits of both modes minus blocked keywords, as a lazy plan."""
+def tagged_hits(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
+    """Hits of both modes minus blocked keywords.
+
+    With ``hits_path`` (a folder written by :func:`keyword_tagging`) the stored
+    hits are read instead of matching the positions again, so a run that tags
+    once can build every count, panel and report from the stored table; filters
+    on category or start year then prune its folders.
+    """
+    if hits_path:
+        return stored_hits(spark, hits_path)
     return _hits(spark, base_dir, allowed_pairs(spark, base_dir))
 
 
@@ -132,6 +140,11 @@ def keyword_tagging(spark: SparkSession, base_dir: str, out_path: str | None = N
     start_year.  Returns the stored hits."""
     path = out_path or run_folder(spark, "keyword_hits")
     write_partitioned(tagged_hits(spark, base_dir), path, ["category", "start_year"], "position_id")
+    return stored_hits(spark, path)
+
+
+def stored_hits(spark: SparkSession, path: str) -> DataFrame:
+    """Hits stored by :func:`keyword_tagging`, columns in their fixed order."""
     return spark.read.schema(HITS_SCHEMA).parquet(path).select(*kw.HIT_COLUMNS)
 
 
@@ -143,20 +156,20 @@ def hits_dedup_of(hits: DataFrame) -> DataFrame:
                     month_of("startdate").alias("start_month"), "weight"))
 
 
-def hits_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def hits_dedup(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Keyword hits reduced to one row per position and category."""
-    return hits_dedup_of(tagged_hits(spark, base_dir))
+    return hits_dedup_of(tagged_hits(spark, base_dir, hits_path))
 
 
-def position_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+def position_categories(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Sorted distinct category list of each tagged position."""
-    return (tagged_hits(spark, base_dir).groupBy("position_id")
+    return (tagged_hits(spark, base_dir, hits_path).groupBy("position_id")
             .agg(F.array_sort(F.collect_set("category")).alias("categories")))
 
 
-def keyword_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+def keyword_frequency(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Hits per keyword and year, averaged over the years in which it fires."""
-    yearly = (tagged_hits(spark, base_dir)
+    yearly = (tagged_hits(spark, base_dir, hits_path)
               .groupBy("category", "keyword", "start_year").agg(F.count(F.lit(1)).alias("n")))
     return (yearly.groupBy("category", "keyword")
             .agg(F.count(F.lit(1)).cast("int").alias("n_years"),
@@ -164,26 +177,26 @@ def keyword_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("mean_hits", F.col("total_hits") / F.col("n_years")))
 
 
-def long_year_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
+def long_year_keyword(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Weighted count of tagged positions per firm, start year and category."""
     return panel.count_by_category(
-        hits_dedup(spark, base_dir).withColumnRenamed("start_year", "year"),
+        hits_dedup(spark, base_dir, hits_path).withColumnRenamed("start_year", "year"),
         ["rcid", "year", "category"])
 
 
-def long_month_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
+def long_month_keyword(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Weighted count of tagged positions per firm, start month and category."""
-    return panel.count_by_category(hits_dedup(spark, base_dir),
+    return panel.count_by_category(hits_dedup(spark, base_dir, hits_path),
                                    ["rcid", "start_month", "category"])
 
 
-def panel_keyword_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def panel_keyword_year(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Balanced yearly panel: firms with any tagged job x 2007..2025, 26 weighted
     counts (0 when none) and the firm's identifiers.
 
     The long counts feed both the values and the firm list, so they are
     materialized once rather than matching every position twice."""
-    long = materialize(long_year_keyword(spark, base_dir))
+    long = materialize(long_year_keyword(spark, base_dir, hits_path))
     wide = panel.pivot_categories(long, ["rcid", "year"])
     grid = panel.year_grid(long.select("rcid").distinct())
     balanced = panel.balance(grid, wide, ["rcid", "year"])
@@ -191,11 +204,11 @@ def panel_keyword_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.attach_identifiers(balanced, ids)
 
 
-def panel_keyword_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def panel_keyword_month(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Balanced monthly panel: firms with any tagged job x 228 months, 26 counts, identifiers.
 
     The long counts are materialized once (see ``panel_keyword_year``)."""
-    long = materialize(long_month_keyword(spark, base_dir))
+    long = materialize(long_month_keyword(spark, base_dir, hits_path))
     wide = panel.pivot_categories(long, ["rcid", "start_month"])
     grid = panel.month_grid(long.select("rcid").distinct())
     balanced = panel.balance(grid, wide, ["rcid", "start_month"])
@@ -203,14 +216,14 @@ def panel_keyword_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.attach_identifiers(balanced, ids)
 
 
-def firms_with_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+def firms_with_jobs(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Firms with at least one keyword-tagged job of positive weight, per year 2007..2025.
 
     A yearly panel row has a category above 0 exactly when the firm's weighted
     count in that year and category is above 0, so the count is taken from the
     long table; the fixed year list gives 0 for years without such firms.
     """
-    long = long_year_keyword(spark, base_dir)
+    long = long_year_keyword(spark, base_dir, hits_path)
     per_year = (long.filter(F.col("job_weighted_count") > 0)
                 .groupBy("year").agg(F.count_distinct("rcid").alias("n_firms")))
     years = spark.createDataFrame([(y,) for y in panel.PANEL_YEARS], "year int")
@@ -218,12 +231,12 @@ def firms_with_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("year", F.coalesce("n_firms", F.lit(0)).cast("bigint").alias("n_firms")))
 
 
-def keyword_year_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def keyword_year_totals(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Quality check of the yearly keyword panel: per start year 2007..2025 and
     each of the 26 categories, the weighted count summed over all firms (0 when
     none).  Summed exactly from the deduplicated hits, which equals summing the
     panel's category column over its rows of that year."""
-    dedup = hits_dedup(spark, base_dir).withColumnRenamed("start_year", "year")
+    dedup = hits_dedup(spark, base_dir, hits_path).withColumnRenamed("start_year", "year")
     sums = dedup.groupBy("year", "category").agg(panel.weighted_sum("weight").alias("total"))
     grid = spark.range(1).select(
         F.explode(F.array(*[F.lit(y) for y in panel.PANEL_YEARS])).alias("year"),
@@ -233,7 +246,7 @@ def keyword_year_totals(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("total", F.lit(0.0)).alias("total")))
 
 
-def shares_active(spark: SparkSession, base_dir: str) -> DataFrame:
+def shares_active(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
     """Keyword monthly shares on firm-months with any new job (2007-01..2025-12):
     26 counts, the all-jobs denominator, 26 ``pct_`` shares, identifiers.
 
@@ -243,7 +256,7 @@ def shares_active(spark: SparkSession, base_dir: str) -> DataFrame:
     panel is not built, since all its other rows would be dropped again."""
     from jobtopics.plans.panels import new_jobs_month
     keys = ["rcid", "start_month"]
-    wide = panel.pivot_categories(long_month_keyword(spark, base_dir), keys)
+    wide = panel.pivot_categories(long_month_keyword(spark, base_dir, hits_path), keys)
     den = new_jobs_month(spark, base_dir).filter(F.col("start_month").isin(panel.PANEL_MONTHS))
     out = panel.shares(wide, den, keys, how="right")
     ids = firm_identifiers(table(spark, base_dir, "firm_links"))
