@@ -8,3 +8,11 @@ the physical strategy.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside tasks travel with the task, so the
+# workers need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
