@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import heapq
 import os
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Remainders that are packed together, on average.
 GROUP = 4096
 #: Words whose ids a task remembers at most.
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 
 
 def partition(sizes: np.ndarray, k: int) -> np.ndarray:
@@ -72,14 +75,15 @@ def partition(sizes: np.ndarray, k: int) -> np.ndarray:
 
 def pack(sizes: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     """The window of each size; none of the windows holds more than ``capacity``."""
-    k = max(1, -(-int(sizes.sum()) // capacity))
-    step = 1
+    total = int(sizes.sum())
+    k = max(1, -(-total // capacity))
     while True:
         window = partition(sizes, k)
-        if np.bincount(window, sizes, minlength=k).max() <= capacity:
+        fullest = int(np.bincount(window, sizes, minlength=k).max())
+        if fullest <= capacity:
             return window
-        k += step
-        step += k // 256
+        # With more windows the mean falls; it must fall by what the fullest is too large.
+        k = max(k + 1, -(-total // max(1, capacity - (fullest - total // k))))
 
 
 class _Encoder:
@@ -95,15 +99,42 @@ class _Encoder:
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > _REMEMBERED:
+        if len(self.known) > _REMEMBERED:
             self.known.clear()
-            new = list(set().union(*split))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
+        self._learn(set().union(*split).difference(self.known))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the ids of words.
+
+        The vocabulary ignores case, and a full stop or comma after a letter or digit is a
+        token of its own, so words are encoded without these differences.
+        """
+        parts = []
+        for word in new:
+            plain = word.lower()
+            mark = plain[-1:] if plain[-1:] in (b".", b",") and plain[-2:-1].isalnum() else b""
+            parts.append((word, plain[:-1] if mark else plain, mark))
+        plain = list({b".", b","}.union(part[1] for part in parts).difference(self.known))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
+        known = self.known
+        known.update((word, array("I", x.ids).tobytes()) for word, x in zip(plain, found))
+        known.update((word, known[stem] + known[mark] if mark else known[stem]) for word, stem, mark in parts)
+
+
+def _encoder(vocabulary: str) -> _Encoder:
+    """An encoder that the worker process keeps for its next tasks, with the words it knows.
+
+    The functions of this package come anew with each task, so what is to outlast a task
+    is kept in a module of its own.
+    """
+    kept = sys.modules.setdefault("_kept_encoders", ModuleType("_kept_encoders")).__dict__
+    name = str(zlib.crc32(vocabulary.encode()))
+    if name not in kept:
+        kept[name] = _Encoder(vocabulary)
+    return kept[name]
+
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Token ids of every text followed by ``END_ID``, cut into pieces of at most ``capacity``.
@@ -118,7 +149,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wit
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(vocabulary)
+        encoder = _encoder(vocabulary)
         for batch in slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             raw = data.tobytes()
