@@ -10,6 +10,7 @@ the number of windows rises and the method starts again.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import sys
 import zlib
@@ -33,6 +34,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP = 4096
 #: Words whose ids a task remembers at most.
 _REMEMBERED = 1_000_000
+#: Words that are encoded as one text.
+_LINE = 64
 
 
 def partition(sizes: np.ndarray, k: int) -> np.ndarray:
@@ -95,6 +98,11 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        # Ids that end a word, if the vocabulary marks them.
+        mark = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if mark:
+            self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -117,12 +125,34 @@ class _Encoder:
             mark = plain[-1:] if plain[-1:] in (b".", b",") and plain[-2:-1].isalnum() else b""
             parts.append((word, plain[:-1] if mark else plain, mark))
         plain = list({b".", b","}.union(part[1] for part in parts).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
         known = self.known
-        known.update((word, array("I", x.ids).tobytes()) for word, x in zip(plain, found))
+        known.update(zip(plain, self._encode_words([word.decode() for word in plain])))
         known.update((word, known[stem] + known[mark] if mark else known[stem]) for word, stem, mark in parts)
 
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.
+
+        Words of letters only are encoded many at a time and parted at the ids that end a
+        word; in others a word may end more than once.
+        """
+        letters = [i for i, word in enumerate(words) if word.isalpha()]
+        lines = [" ".join(words[i] for i in letters[at:at + _LINE]) for at in range(0, len(letters), _LINE)]
+        ids = array("I")
+        for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+            ids.extend(x.ids)
+        ends = (np.flatnonzero(self.last[np.asarray(ids)]) + 1) * 4
+        found: list = [None] * len(words)
+        if len(ends) == len(letters):
+            raw = ids.tobytes()
+            for i, a, b in zip(letters, [0, *ends[:-1].tolist()], ends.tolist()):
+                found[i] = raw[a:b]
+        rest = [i for i, x in enumerate(found) if x is None]
+        for i, x in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            found[i] = array("I", x.ids).tobytes()
+        return found
+
+
 def _encoder(vocabulary: str) -> _Encoder:
     """An encoder that the worker process keeps for its next tasks, with the words it knows.
 
