@@ -119,7 +119,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     sent = F.when(F.col("_above").isNotNull(), F.struct(F.col("_above").alias("range"), F.lit(True).alias("copy")))
     dealt = (docs.join(F.broadcast(tops), F.col("doc_id") == F.col("_top"), "left")
              .withColumn("_at", F.explode(F.array_compact(F.array(own, sent)))))
-    follow = W.partitionBy("_at.range").orderBy("_at.copy", F.desc_nulls_last("doc_id"), *columns)
+    follow = W.partitionBy("_at.range").orderBy("_at.copy", F.desc_nulls_last("doc_id"), columns[0])
     return (dealt.withColumns({f"next_{c}": F.lead(c).over(follow) for c in columns})
             .where("not _at.copy").drop("_range", "_top", "_above", "_at"))
 
