@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from jobtopics.llm.tables import read_documents, shuffle_partitions, stored
 from jobtopics.llm.words import find_words, text_bytes
@@ -25,13 +26,13 @@ WEIGHTS = (1.0, 2.0, 3.0)
 RAMP = 0.5
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def count_words(text: pa.Array) -> pa.Array:
     words = find_words(*text_bytes(text), hashed=False)
     return pa.array(words.first[1:] - words.first[:-1])
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def first_words(text: pa.Array, n: pa.Array) -> pa.Array:
     """The text up to the end of its n-th word; null stays null."""
     found = []
@@ -151,7 +152,11 @@ def mixed_documents(docs: DataFrame, schedules=ramped_schedules, max_repeats: in
     A document appears once for each time that the mix takes it.  The last one that a
     source gives is cut to the words still wanted.  Texts without words are left out.
     """
-    placed = place_in_sources(docs, schedules, max_repeats)
+    read = [c for c in ("doc_id", "source", "text", "n_chars") if c in docs.columns]
+    others = [c for c in docs.columns if c not in read]
+    # Packed into one column, the others keep their values whatever they are called.
+    rows = docs.select(*read, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+    placed = place_in_sources(rows, schedules, max_repeats)
     words = F.round("target").cast("long")
     copies = (placed.where("taken > 0")
               .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
@@ -165,7 +170,7 @@ def mixed_documents(docs: DataFrame, schedules=ramped_schedules, max_repeats: in
         kind = docs.schema["n_chars"].dataType
         copies = copies.withColumn("n_chars", F.when(short, F.char_length("text")).otherwise(F.col("n_chars")).cast(kind))
     return (copies.repartitionByRange("_due", "source", "_from").sortWithinPartitions("_due", "source", "_from")
-            .select(docs.columns))
+            .select([F.col(c) if c in read else F.col("_others")[c].alias(c) for c in docs.columns]))
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Remainders that are packed together, on average.
 GROUP = 4096
 #: Words whose ids a task remembers at most.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 700_000
 #: Words that are encoded as one text.
 _LINE = 64
 
