@@ -12,7 +12,8 @@ hold unknown names.  The rule:
    list that are exactly one of the 26 names; absent or not a list gives ``[]``;
 5. confidence is its ``confidence`` when exactly high/medium/low, else ``low``.
 
-Decoding uses ``try_parse_json`` (VARIANT), which gives null on malformed text.
+Decoding uses ``try_parse_json`` (VARIANT), which gives null on malformed text.  An
+object that gives a key twice contradicts itself and does not parse.
 """
 
 from __future__ import annotations
@@ -37,11 +38,22 @@ def _braced(text: Column) -> Column:
                   F.substring(text, first, last - first + 1))
 
 
+def parse_single(text: Column) -> Column:
+    """VARIANT of a text that holds one JSON value and nothing else, else null.
+
+    The parser stops after the first value.  Put into a list and into an object, the text
+    must still parse and be their only member, so nothing can follow the value.
+    """
+    members = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    alone = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull() & (F.size(members) == 1)
+    return F.when(alone, F.get(members, F.lit(0)))
+
+
 def decode_reply(reply) -> Column:
     """VARIANT of the decoded reply, or null when it does not decode."""
     r = F.col(reply) if isinstance(reply, str) else reply
     rest = _strip_fences(r)
-    return F.coalesce(F.try_parse_json(_braced(rest)), F.try_parse_json(rest))
+    return F.coalesce(parse_single(_braced(rest)), parse_single(rest))
 
 
 def is_object(variant: Column) -> Column:
@@ -75,8 +87,3 @@ def parse_reply_columns(reply: str = "reply") -> list[Column]:
         ok.alias("parsed"),
     ]
 
-
-def category_list_from_text(col) -> Column:
-    """Read a stored category list (JSON or Python-style quotes); bad text gives []."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.from_json(c, "array<string>"), F.array().cast("array<string>"))

@@ -2,10 +2,10 @@
 
 A *model* is any picklable callable taking a list of prompt texts and returning
 one reply text per prompt (it may raise; a reply may be None).  Classification
-runs inside ``mapInPandas``: each task sends its rows to the model in batches,
-retries a failing batch a bounded number of times with exponential backoff,
-and gives null replies when the attempts are exhausted.  Empty prompts are not
-sent and give a null reply.
+runs inside ``mapInPandas``: each task keeps several requests open, one row in
+each, retries a failing row a bounded number of times with exponential backoff,
+and gives it a null reply when the attempts are exhausted; other rows are not
+affected.  Empty prompts are not sent and give a null reply.
 
 Outputs are appended to a Parquet folder in waves of row positions; each wave
 is one committed job.  A rerun reads the folder and sends only the rows that
@@ -19,18 +19,19 @@ import json
 import re
 import time
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from jobtopics.functions.categories import CATEGORIES
-from jobtopics.functions.replies import confidence_of, is_object, valid_categories
+from jobtopics.functions.replies import confidence_of, is_object, parse_single, valid_categories
 from jobtopics.session import path_exists
 
 DEFAULT_ATTEMPTS = 5
 DEFAULT_BACKOFF = 5.0
-DEFAULT_BATCH = 20
+DEFAULT_OPEN = 20
 
 
 class CategoryNameModel:
@@ -60,19 +61,21 @@ class ChatEndpointModel:
 
     Each prompt is one request with the given system prompt; the reply is the
     first choice's message text.  Any HTTP or decoding error raises, so the
-    caller's retry loop applies.
+    caller's retry loop applies.  Replies are not cut unless ``max_tokens`` is given.
     """
 
     def __init__(self, url: str, model: str, system_prompt: str = "", timeout: float = 600.0,
-                 max_tokens: int = 512, temperature: float = 0.0):
+                 max_tokens: int | None = None, temperature: float = 0.0):
         self.url, self.model, self.system_prompt = url, model, system_prompt
         self.timeout, self.max_tokens, self.temperature = timeout, max_tokens, temperature
 
     def _one(self, prompt: str) -> str:
         messages = ([{"role": "system", "content": self.system_prompt}] if self.system_prompt else [])
         messages.append({"role": "user", "content": prompt})
-        body = json.dumps({"model": self.model, "messages": messages,
-                           "max_tokens": self.max_tokens, "temperature": self.temperature})
+        request = {"model": self.model, "messages": messages, "temperature": self.temperature}
+        if self.max_tokens is not None:
+            request["max_tokens"] = self.max_tokens
+        body = json.dumps(request)
         req = urllib.request.Request(self.url, data=body.encode("utf-8"),
                                      headers={"Content-Type": "application/json"})
         with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -103,7 +106,7 @@ def output_schema(df: DataFrame, prompt_col: str) -> StructType:
                               StructField("replied_at", TimestampType(), True)])
 
 
-def classify_partitions(df: DataFrame, prompt_col: str, model, batch_size: int = DEFAULT_BATCH,
+def classify_partitions(df: DataFrame, prompt_col: str, model, open_requests: int = DEFAULT_OPEN,
                         attempts: int = DEFAULT_ATTEMPTS, backoff: float = DEFAULT_BACKOFF) -> DataFrame:
     """Replies for every row of ``df``, computed inside the tasks that hold the rows."""
     schema = output_schema(df, prompt_col)
@@ -119,12 +122,14 @@ def classify_partitions(df: DataFrame, prompt_col: str, model, batch_size: int =
             replies = [None] * len(prompts)
             stamps = [None] * len(prompts)
             todo = [i for i, p in enumerate(prompts) if isinstance(p, str) and p != ""]
-            for s in range(0, len(todo), batch_size):
-                idx = todo[s:s + batch_size]
-                got = call_with_retries(model, [prompts[i] for i in idx], attempts, backoff)
-                now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-                for i, r in zip(idx, got):
-                    replies[i], stamps[i] = r, now
+
+            def ask(i):
+                reply = call_with_retries(model, [prompts[i]], attempts, backoff)[0]
+                return i, reply, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+
+            with ThreadPoolExecutor(open_requests) as pool:
+                for i, reply, now in pool.map(ask, todo):
+                    replies[i], stamps[i] = reply, now
             now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
             stamps = [t or now for t in stamps]
             out = pdf[keep].copy()
@@ -135,15 +140,17 @@ def classify_partitions(df: DataFrame, prompt_col: str, model, batch_size: int =
     return df.mapInPandas(run, schema)
 
 
-def classify(df: DataFrame, prompt_col: str, model, out_path: str, key: str = "row_position",
-             shards: int | None = None, batch_size: int = DEFAULT_BATCH,
+def classify(df: DataFrame, prompt_col: str, model, out_path: str, key: str | list[str] = "row_position",
+             shards: int | None = None, open_requests: int = DEFAULT_OPEN,
              attempts: int = DEFAULT_ATTEMPTS, backoff: float = DEFAULT_BACKOFF,
              wave_rows: int = 1_000_000) -> DataFrame:
     """Classify the rows of ``df`` not yet in ``out_path`` and append their replies.
 
-    ``shards`` (default: the shuffle partition count) strided shards by
-    ``key mod shards`` are the parallel workers; each wave of ``wave_rows``
-    consecutive keys is one committed append.  Returns the stored output.
+    ``key`` names the columns that identify a row from run to run; row positions may
+    shift when rows are added, so a natural key is safer.  ``shards`` (default: the
+    shuffle partition count) strided shards by ``row_position mod shards`` are the
+    parallel workers; each wave of ``wave_rows`` consecutive positions is one committed
+    append.  Returns the stored output.
     """
     spark = df.sparkSession
     n_shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -151,14 +158,14 @@ def classify(df: DataFrame, prompt_col: str, model, out_path: str, key: str = "r
     if path_exists(spark, out_path):
         done = spark.read.parquet(out_path).select(key).distinct()
         todo = df.join(done, on=key, how="left_anti")
-    todo = todo.withColumn("shard", F.pmod(F.col(key), F.lit(n_shards)).cast("int"))
-    bounds = todo.agg(F.min(key), F.max(key)).first()
+    todo = todo.withColumn("shard", F.pmod(F.col("row_position"), F.lit(n_shards)).cast("int"))
+    bounds = todo.agg(F.min("row_position"), F.max("row_position")).first()
     if bounds[0] is not None:
         first, last = int(bounds[0]), int(bounds[1])
         for lo in range(first, last + 1, wave_rows):
-            wave = todo.filter(F.col(key).between(lo, lo + wave_rows - 1))
-            wave = wave.repartition(n_shards, "shard")
-            out = classify_partitions(wave, prompt_col, model, batch_size, attempts, backoff)
+            wave = todo.filter(F.col("row_position").between(lo, lo + wave_rows - 1))
+            wave = wave.repartitionById(n_shards, "shard")
+            out = classify_partitions(wave, prompt_col, model, open_requests, attempts, backoff)
             out.write.mode("append").parquet(out_path)
     return spark.read.parquet(out_path)
 
@@ -176,7 +183,7 @@ def decode_reply_array(reply) -> "F.Column":
     last = F.length(rest) - back + 1
     braced = F.when((first > 0) & (back > 0) & (last >= first),
                     F.substring(rest, first, last - first + 1))
-    v = F.coalesce(F.try_parse_json(braced), F.try_parse_json(rest))
+    v = F.coalesce(parse_single(braced), parse_single(rest))
     return F.try_variant_get(v, "$", "array<variant>")
 
 

@@ -21,6 +21,8 @@ Two engines give the same rows:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
@@ -113,16 +115,9 @@ def split_blocked(modes: DataFrame, blocklist: DataFrame) -> tuple[DataFrame, Da
     return allowed, blocked
 
 
-def drop_blocked(hits: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """Remove hits whose keyword is blocked for their category (case-insensitive)."""
-    keys = blocklist_keys(blocklist)
-    return (hits.withColumn("_kw_lower", F.lower("keyword"))
-            .join(keys, on=["category", "_kw_lower"], how="left_anti").drop("_kw_lower"))
-
-
 def _regex_quote(col: str) -> "F.Column":
     """Escape regex metacharacters so a keyword is matched as literal text."""
-    return F.regexp_replace(F.col(col), r"([\\\\.^$|?*+()\[\]{}])", r"\\\\$1")
+    return F.regexp_replace(F.col(col), r"([\\\\.^$|?*+()\[\]{}])", r"\\$1")
 
 
 def word_pattern(col: str = "keyword") -> "F.Column":
@@ -145,13 +140,18 @@ def match_documents(positions: DataFrame, text_columns=TEXT_COLUMNS) -> DataFram
 AUTOMATON_MIN_PAIRS = 400
 
 
-def checked_pairs(pairs: DataFrame, limit: int = MAX_BROADCAST_PAIRS) -> tuple[DataFrame, int]:
-    """Return ``pairs`` and its size after checking it is small enough to ship to every task."""
+def pair_parts(pairs: DataFrame, limit: int = MAX_BROADCAST_PAIRS) -> tuple[list[DataFrame], int]:
+    """Split ``pairs`` into parts small enough to ship to every task; also give their number.
+
+    Pairs are dealt by a hash to twice as many parts as the limit asks for, so that none
+    exceeds it though the parts are not exactly equal.
+    """
     n = pairs.count()
-    if n > limit:
-        raise ValueError(f"{n} keyword pairs exceed the broadcast bound {limit}; "
-                         "split the dictionary and tag each part separately")
-    return pairs, n
+    if n <= limit:
+        return [pairs], n
+    parts = -(-2 * n // limit)
+    part = F.pmod(F.xxhash64("category", "keyword", "match_mode"), F.lit(parts))
+    return [pairs.filter(part == i) for i in range(parts)], n
 
 
 def match_join(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -244,11 +244,10 @@ def keyword_hits(positions: DataFrame, pairs: DataFrame, engine: str = "auto",
     docs = match_documents(positions)
     if partitions:
         docs = docs.repartition(partitions, "position_id")
-    pairs, n_pairs = checked_pairs(pairs)
+    parts, n_pairs = pair_parts(pairs)
     if engine == "auto":
         engine = "automaton" if n_pairs >= AUTOMATON_MIN_PAIRS else "join"
-    if engine == "join":
-        return match_join(docs, pairs)
-    if engine == "automaton":
-        return match_automaton(docs, pairs)
-    raise ValueError(f"unknown engine {engine!r}")
+    if engine not in ("join", "automaton"):
+        raise ValueError(f"unknown engine {engine!r}")
+    match = match_join if engine == "join" else match_automaton
+    return reduce(DataFrame.union, [match(docs, part) for part in parts])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtopics.functions.dates import bad_date_reason, date_outcome, month_of, year_of
-from jobtopics.sources.tables import FIRM_LINK_COLUMNS, POSITION_COLUMNS
+from jobtopics.sources.tables import FIRM_LINK_COLUMNS
 
 # Start years of the analysis window of the panels and samples.
 FIRST_YEAR = 2007
@@ -31,8 +31,8 @@ def in_universe(positions: DataFrame, firms: DataFrame) -> DataFrame:
 
 def active_firms(firms: DataFrame, positions: DataFrame) -> DataFrame:
     """Distinct rcid of ``firms`` that have at least one position."""
-    return (firms.select("rcid").join(positions.select("rcid"), on="rcid", how="left_semi")
-            .distinct())
+    # Distinct first: a firm with very many positions is then one row in the join.
+    return firms.select("rcid").distinct().join(positions.select("rcid").distinct(), on="rcid", how="left_semi")
 
 
 def latest_version(df: DataFrame, key: str = "position_id", order: str = "loaded_at") -> DataFrame:
@@ -109,14 +109,14 @@ def merge_delivery(stored: DataFrame, delivery: DataFrame, key: str = "position_
                    order: str = "loaded_at") -> DataFrame:
     """Merge a delivery into a stored table: per key the row with the latest ``order`` wins.
 
-    Idempotent (merging the same delivery twice changes nothing) and order-free
-    (deliveries may be merged in any grouping), because the result is the latest
-    version over the union.
+    ``stored`` has one row per key.  The delivery is cut to its latest rows that are newer
+    than the stored ones; the stored rows they replace are left out and the others pass
+    through, neither sorted nor grouped.  Merging a delivery again changes nothing, and
+    deliveries may be merged in any order or grouping.
     """
-    cols = stored.columns
-    return latest_version(stored.unionByName(delivery.select(*cols)), key, order)
-
-
-def select_positions(df: DataFrame) -> DataFrame:
-    """The raw position columns, in their fixed order."""
-    return df.select(*POSITION_COLUMNS)
+    latest = latest_version(delivery.select(*stored.columns), key, order)
+    known = stored.join(latest.select(key).hint("shuffle_hash"), key, "left_semi").select(key, F.col(order).alias("_stored"))
+    newer = (latest.join(known, key, "left").filter(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
+             .select(*stored.columns))
+    kept = stored.join(newer.select(key).hint("shuffle_hash"), key, "left_anti")
+    return kept.select(*stored.columns).union(newer)

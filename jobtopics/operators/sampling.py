@@ -44,13 +44,12 @@ def top_n_by_hash(df: DataFrame, n: int, key: str = "position_id", seed: int = S
     the rows up to that cut are sorted.  The bucket never decreases as the hash
     grows, so the kept rows are a prefix of the hash order and contain every row
     of the true top n: the result is exact.  The input is read twice.  Rows
-    with a null key have no hash and are left out unless all rows fit in n.
+    with a null key have no hash and are left out.
     """
     hashed = df.withColumn("_h", hash_order(key, seed)).withColumn("_b", _bucket(_prefix(F.col("_h"))))
     counts = hashed.groupBy("_b").count().collect()
-    total = sum(r["count"] for r in counts)
-    if total <= n:
-        return df
+    if sum(r["count"] for r in counts if r["_b"] is not None) <= n:
+        return df.filter(F.col(key).isNotNull())
     cut, seen = None, 0
     for b, c in sorted((r["_b"], r["count"]) for r in counts if r["_b"] is not None):
         cut, seen = b, seen + c

@@ -12,7 +12,7 @@ from jobtopics.operators.positions import firm_identifiers, with_start_month
 from jobtopics.plans.common import clean, materialize, table, window_positions
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
 from jobtopics.session import run_folder
-from jobtopics.sources.sinks import write_missing_partitions
+from jobtopics.sources.sinks import read_finished_partitions, write_missing_partitions
 
 
 def new_jobs_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,18 +99,25 @@ def role_shares_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sum of each category column of the role-based monthly panel."""
-    p = role_panel_month(spark, base_dir)
-    wide = p.agg(*[F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0.0)).alias(c) for c in CATEGORIES])
+    """Sum of each category column of the role-based monthly panel.
+
+    Months without jobs add nothing, so the firm-month totals are summed as they are.
+    """
+    months = role_firm_months(spark, base_dir).filter(F.col("start_month").isin(panel.PANEL_MONTHS))
+    wide = months.agg(*[F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0.0)).alias(c) for c in CATEGORIES])
     return wide.unpivot([], CATEGORIES, "category", "total")
 
 
 def panel_nonzero_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the role-based monthly panel, rows with any tagged job, and their firms."""
-    p = role_panel_month(spark, base_dir)
-    nz = panel.any_category_positive()
-    return p.agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(nz, 1)).alias("n_nonzero"),
-                 F.count_distinct(F.when(nz, F.col("rcid"))).alias("n_firms"))
+    """Rows of the role-based monthly panel, rows with any tagged job, and their firms.
+
+    The panel has a row for each firm and month, so its size follows from the number of firms.
+    """
+    tagged = panel.any_category_positive() & F.col("start_month").isin(panel.PANEL_MONTHS)
+    return role_firm_months(spark, base_dir).agg(
+        (F.count_distinct("rcid") * len(panel.PANEL_MONTHS)).alias("n_rows"),
+        F.count(F.when(tagged, 1)).alias("n_nonzero"),
+        F.count_distinct(F.when(tagged, F.col("rcid"))).alias("n_firms"))
 
 
 def coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,9 +140,9 @@ def incremental_years(spark: SparkSession, base_dir: str, out_path: str | None =
     from jobtopics.plans.roles import mapping_of
     path = out_path or run_folder(spark, "positions_by_year")
     rows = mp.positions_by_role(window_positions(spark, base_dir), mapping_of(spark, base_dir))
-    write_missing_partitions(spark, rows.select(*INCREMENTAL_COLUMNS), path, "start_year")
-    return spark.read.parquet(path).select(*[F.col(c) for c in INCREMENTAL_COLUMNS[:-1]],
-                                           F.col("start_year").cast("int"))
+    rows = rows.select(*INCREMENTAL_COLUMNS)
+    write_missing_partitions(spark, rows, path, "start_year")
+    return read_finished_partitions(spark, rows.schema, path, "start_year")
 
 
 # ---- SQL restatements of the role-based panels -------------------------------------

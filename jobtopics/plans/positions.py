@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from jobtopics.operators import positions as pos
-from jobtopics.plans.common import clean, table
+from jobtopics.plans.common import CLEAN_SCHEMA, clean, table
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE, POSITION_COLUMNS_SQL, PARSED_DATE_SQL
 from jobtopics.session import run_folder
 from jobtopics.sources.sinks import write_parquet, write_partitioned
 from jobtopics.sources.tables import POSITIONS_SCHEMA, POSITION_COLUMNS, read_table
 
-CLEAN_SCHEMA = StructType(POSITIONS_SCHEMA.fields + [StructField("start_year", IntegerType(), True)])
 
 
 def load_positions(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
@@ -48,10 +46,14 @@ def upsert_positions(spark: SparkSession, base_dir: str, out_path: str | None =
     cutoff = F.to_timestamp(F.lit(DELIVERY_CUTOFF))
     stored_path, merged_path = f"{root}/v0", f"{root}/v1"
     write_parquet(pos.latest_version(raw.filter(F.col("loaded_at") < cutoff)), stored_path)
+    return merge_positions(spark, stored_path, raw.filter(F.col("loaded_at") >= cutoff), merged_path)
+
+
+def merge_positions(spark: SparkSession, stored_path: str, delivery: DataFrame, out_path: str) -> DataFrame:
+    """Write the next version of a stored positions table, with a delivery merged into it."""
     stored = spark.read.schema(POSITIONS_SCHEMA).parquet(stored_path)
-    delivery = raw.filter(F.col("loaded_at") >= cutoff)
-    write_parquet(pos.merge_delivery(stored, delivery), merged_path)
-    return spark.read.schema(POSITIONS_SCHEMA).parquet(merged_path)
+    write_parquet(pos.merge_delivery(stored, delivery), out_path)
+    return spark.read.schema(POSITIONS_SCHEMA).parquet(out_path)
 
 
 UPSERT_POSITIONS_SQL = """

@@ -81,7 +81,7 @@ def role_title_classification(spark: SparkSession, base_dir: str, out_path: str
     inputs = positioned_triples(spark, base_dir).select(
         "row_position", *ROLE_TRIPLE, pr.render_prompt(F.col("role_label")).alias("prompt"))
     stored = cl.classify(inputs, "prompt", model or cl.CategoryNameModel(), path,
-                         shards=shards, backoff=1.0)
+                         key=ROLE_TRIPLE, shards=shards, backoff=1.0)
     return stored.select("row_position", *ROLE_TRIPLE, "reply", "replied_at", "shard")
 
 

@@ -1,20 +1,22 @@
 """Samples for the classifiers and the comparison of tagging methods.
 
 Samples are chosen on narrow columns; the wide text columns are fetched for the
-chosen ids only, by a join on position_id with the clean table, which is
-already hash-partitioned by position_id after collapsing versions.
+chosen ids only.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtopics.functions.dates import year_of
 from jobtopics.operators import classify as cl
 from jobtopics.operators import prompts as pr
 from jobtopics.operators import results as res
 from jobtopics.operators import sampling as smp
-from jobtopics.operators.positions import filter_years
+from jobtopics.operators.positions import clean_positions, filter_years, with_start_year
 from jobtopics.plans import keywords, roles
 from jobtopics.plans.common import materialize, table, window_positions
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
@@ -56,15 +58,31 @@ def random_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stratified_of(spark: SparkSession, base_dir: str, quota: int = STRATUM_QUOTA) -> DataFrame:
-    positions = window_positions(spark, base_dir)
-    candidates = positions.filter(
-        F.col("description").isNotNull() & (F.col("description") != "")
-        & F.col("role_k10000").isNotNull() & (F.col("role_k10000") != ""))
-    ids = smp.per_stratum_top(candidates.select("position_id", "role_k10000"), "role_k10000", quota)
-    return positions.join(ids.select("position_id"), on="position_id", how="left_semi") \
+    """Up to ``quota`` described positions per fine role, with their texts.
+
+    Ids are chosen on narrow columns, with a mark for described rows in place of the text.
+    Raw rows are then cut to each role's last chosen hash while they are scanned, so only
+    the texts of chosen positions, and few others, are shuffled.  That table has one row
+    per role of the vocabulary, which does not grow with the positions.
+    """
+    raw, firms = table(spark, base_dir, "job_positions"), table(spark, base_dir, "firm_links")
+    described = F.col("description").isNotNull() & (F.col("description") != "")
+    narrow = with_start_year(clean_positions(raw.select(
+        "position_id", "rcid", "startdate", "role_k10000", "loaded_at", described.alias("described")), firms))
+    candidates = filter_years(narrow).filter(
+        F.col("described") & F.col("role_k10000").isNotNull() & (F.col("role_k10000") != ""))
+    ids = materialize(smp.per_stratum_top(candidates.select("position_id", "role_k10000"), "role_k10000", quota))
+    texts = materialize(rows_up_to(raw, ids))
+    return clean_positions(texts.join(ids.select("position_id"), "position_id", "left_semi"), firms) \
         .select(*STRATIFIED_COLUMNS)
 
 
+def rows_up_to(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """Raw rows whose hash is not beyond the last chosen one of their role, found without a shuffle."""
+    last = ids.groupBy("role_k10000").agg(F.max(smp.hash_order()).alias("_last"))
+    return raw.join(F.broadcast(last), "role_k10000").filter(smp.hash_order() <= F.col("_last")).drop("_last")
+
+
 def stratified_sample(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Up to 1,000 positions per fine role, with descriptions, written as a table."""
     path = out_path or run_folder(spark, "stratified_sample")
@@ -100,10 +118,43 @@ def description_classification(spark: SparkSession, base_dir: str, out_path: str
                     pr.render_prompt(F.col("description"), DESCRIPTION_TEMPLATE, "{description}"))
     inputs = sample.select("row_position", F.col("position_id").cast("string").alias("position_id"),
                            prompt.alias("prompt"))
-    stored = cl.classify(inputs, "prompt", model or cl.CategoryNameModel(), path, backoff=1.0)
+    stored = cl.classify(inputs, "prompt", model or cl.CategoryNameModel(), path,
+                         key="position_id", backoff=1.0)
     return stored.select("row_position", "position_id", "reply", "replied_at")
 
 
+def method_comparison(spark: SparkSession, base_dir: str, out_path: str | None = None,
+                      rates: tuple[float, ...] = (0.5, 0.3)) -> DataFrame:
+    """Each position of the random sample with the categories that every method gives it.
+
+    The keyword list is the position's own.  The others belong to its fine role: those of
+    the title classifier, all that the description classifier gave to positions of the role,
+    and the two-step mapping at each least rate of ``rates``.  ``end_year`` is the year of
+    the end date.  Lists are sorted and never null.  The table is written and read back.
+    """
+    path = out_path or run_folder(spark, "method_comparison")
+    positions = materialize(sampled_positions(spark, base_dir))
+    keyword = keywords.categories_of(spark, base_dir, positions).withColumnRenamed("categories", "keyword_categories")
+    jobs = roles.sampled(spark, base_dir)
+    by_role = [res.union_categories(roles.role_results_of(spark, base_dir)).withColumnRenamed(
+                   "sasb_categories", "role_categories"),
+               res.union_categories(jobs).withColumnRenamed("sasb_categories", "description_categories")]
+    names = ["keyword_categories", "role_categories", "description_categories"]
+    for rate in rates:
+        names.append(f"two_step_{round(rate * 10):02d}_categories")
+        mapping = roles.mapping_of(spark, base_dir, replace(roles.SETTINGS, min_rate=rate), jobs)
+        by_role.append(mapping.select("role_k10000", F.col("sasb_categories").alias(names[-1])))
+    found = positions.join(keyword, "position_id", "left")
+    for lists in by_role:
+        found = found.join(lists.filter("role_k10000 <> ''"), "role_k10000", "left")
+    none = F.array().cast("array<string>")
+    listed = [F.array_sort(F.array_distinct(F.coalesce(name, none))).alias(name) for name in names]
+    before = RANDOM_SAMPLE_COLUMNS[:RANDOM_SAMPLE_COLUMNS.index("enddate") + 1]
+    after = RANDOM_SAMPLE_COLUMNS[len(before):]
+    write_parquet(found.select(*before, year_of("enddate").alias("end_year"), *after, *listed), path)
+    return spark.read.parquet(path)
+
+
 TOTAL_LABEL = "TOTAL (any category)"
 
 

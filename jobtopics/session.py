@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,38 +62,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/jobtopics/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be listed with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path in it; a path without a scheme is
+    looked up on the default file system, as Spark's readers and writers do."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop file system the session can reach."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, folder = _file_system(spark, path)
+    return fs.exists(folder)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
-    if is_local(path):
-        lp = local_path(path)
-        return sorted(os.listdir(lp)) if os.path.isdir(lp) else []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+    fs, folder = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have a folder that this session made deleted when the session's JVM ends."""
+    fs, folder = _file_system(spark, path)
+    fs.deleteOnExit(folder)

@@ -10,6 +10,7 @@ import datetime
 import hashlib
 import json
 import re
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from jobtopics.functions.dates import bad_date_reason, date_outcome, month_of, y
 from jobtopics.functions.replies import parse_reply_columns
 from jobtopics.operators import classify as cl
 from jobtopics.operators import keywords as kw
+from jobtopics.operators import positions as pos
 from jobtopics.operators import prompts as pr
 from jobtopics.operators import sampling as smp
 from jobtopics.sources.tables import TEXT_COLUMNS
@@ -125,11 +127,50 @@ def test_blocklist_ignores_case(spark):
                                                                          ("Other", "bribery")]
 
 
-def test_pair_table_size_is_checked(spark):
-    pairs = spark.createDataFrame([("A", str(i), "substring") for i in range(5)],
-                                  "category string, keyword string, match_mode string")
-    with pytest.raises(ValueError):
-        kw.checked_pairs(pairs, limit=4)
+@pytest.fixture(scope="module")
+def punctuated(spark):
+    """Texts and word keywords with characters that mean something in patterns."""
+    words = ["c++", "(a+b)", "r.d", "x$y", "a\\b", "[q]*"]
+    texts = [f"uses {w} daily" for w in words] + ["uses cc rxd xy ab q daily", "xc++y"]
+    positions = spark.createDataFrame([(i, 1, 2020, "2020-01-01", 1.0, t) for i, t in enumerate(texts)],
+                                      "position_id long, rcid long, start_year int, startdate string, weight double, "
+                                      "description string")
+    for name in TEXT_COLUMNS:
+        if name != "description":
+            positions = positions.withColumn(name, F.lit(None).cast("string"))
+    pairs = spark.createDataFrame([("A", w, "word") for w in words], "category string, keyword string, match_mode string")
+    return positions, pairs, {(i, w) for i, w in enumerate(words)}
+
+
+@pytest.mark.parametrize("engine", ["join", "automaton"])
+def test_word_keywords_are_literal_text(punctuated, engine):
+    positions, pairs, expected = punctuated
+    assert {(r.position_id, r.keyword) for r in kw.keyword_hits(positions, pairs, engine).collect()} == expected
+
+
+def test_large_dictionaries_are_matched_in_parts(punctuated, monkeypatch):
+    positions, pairs, expected = punctuated
+    parts, n = kw.pair_parts(pairs, limit=2)
+    assert n == 6 and len(parts) == 6 and sum(p.count() for p in parts) == 6
+    monkeypatch.setattr(kw.pair_parts, "__defaults__", (2,))
+    assert {(r.position_id, r.keyword) for r in kw.keyword_hits(positions, pairs).collect()} == expected
+
+
+# ---- replies -----------------------------------------------------------------------
+
+@pytest.mark.parametrize("reply, parsed", [
+    ('{"sasb_categories": ["Air_Quality"]}', True),
+    ('```json\n{"sasb_categories": []}\n```', True),
+    ('Here it is: {"sasb_categories": []} as asked', True),
+    ('{"sasb_categories": ["Air_Quality"]} or {"sasb_categories": []}', False),
+    ('{"sasb_categories": []}}', False),
+    ('{"sasb_categories": []}],[{"a": 1}', False),
+    ('{"sasb_categories": []},"b":{"a": 1}', False),
+    ('{"confidence": "low", "confidence": "high"}', False),
+    ('["Air_Quality"]', False), ("", False), (None, False)])
+def test_a_reply_must_hold_one_object(spark, reply, parsed):
+    row = spark.createDataFrame([(reply,)], "reply string").select(*parse_reply_columns()).first()
+    assert row.parsed is parsed
 
 
 # ---- dates -------------------------------------------------------------------------
@@ -330,3 +371,33 @@ def test_classify_gives_null_replies_when_the_model_is_down(spark, tmp_path):
     got = cl.classify(df, "prompt", _always_fails, str(tmp_path / "r"), shards=1,
                       attempts=2, backoff=0.0)
     assert [r.reply for r in got.collect()] == [None, None]
+
+
+def test_one_failing_prompt_leaves_its_neighbours_alone(spark, tmp_path):
+    def fails_on_bad(prompts):
+        if "bad" in prompts:
+            raise RuntimeError("down")
+        return [p.upper() for p in prompts]
+
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(["a", "bad", "c", "d"])], "row_position long, prompt string")
+    got = cl.classify(df, "prompt", fails_on_bad, str(tmp_path / "r"), shards=1, attempts=2, backoff=0.0)
+    assert {r.row_position: r.reply for r in got.collect()} == {0: "A", 1: None, 2: "C", 3: "D"}
+
+
+def test_a_row_added_between_runs_is_sent_once(spark, tmp_path):
+    def run(names):
+        df = spark.createDataFrame([(i, n, n) for i, n in enumerate(sorted(names))], "row_position long, role string, prompt string")
+        return cl.classify(df, "prompt", lambda prompts: prompts, str(tmp_path / "r"), key="role", shards=2, backoff=0.0)
+
+    run(["b", "c", "d"])
+    assert sorted(r.role for r in run(["a", "b", "c", "d"]).collect()) == ["a", "b", "c", "d"]
+
+
+def test_merging_deliveries_is_repeatable_and_free_of_order(spark):
+    schema = "position_id long, loaded_at int, weight double"
+    stored = spark.createDataFrame([(1, 5, 1.0), (2, 5, 2.0), (3, 5, 3.0)], schema)
+    first = spark.createDataFrame([(1, 7, 1.5), (1, 6, 9.0), (2, 4, 9.0), (4, 1, 4.0), (4, 1, 4.0)], schema)
+    second = spark.createDataFrame([(1, 6, 9.0), (3, 8, 3.5), (5, 2, 5.0)], schema)
+    merged = lambda *deliveries: sorted(tuple(r) for r in reduce(pos.merge_delivery, deliveries, stored).collect())
+    assert merged(first) == merged(first, first) == [(1, 7, 1.5), (2, 5, 2.0), (3, 5, 3.0), (4, 1, 4.0)]
+    assert merged(first, second) == merged(second, first) == merged(first.union(second))
