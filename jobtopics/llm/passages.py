@@ -73,8 +73,12 @@ def _windows(window: int):
 
 
 def _repeated_places(found: DataFrame) -> DataFrame:
-    """For each ``key`` the ``places`` whose hash occurs more than once in the corpus."""
-    twice = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    """For each ``key`` the ``places`` whose hash occurs more than once in the corpus.
+
+    Repeated hashes are stored before the join, so both of its sides are plain shuffles and
+    Spark can split the partition of a passage that very many documents share.
+    """
+    twice = stored(found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated_hashes")
     return found.join(twice, "hash").groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
