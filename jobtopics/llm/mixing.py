@@ -9,6 +9,7 @@ and sorting all documents by position mixes the sources as scheduled.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from jobtopics.llm.tables import read_documents, shuffle_partitions, stored
-from jobtopics.llm.words import find_words, text_bytes
+from jobtopics.llm.words import column_slices, find_words, text_bytes
 
 #: Most times that a source is repeated to reach its target.
 MAX_REPEATS = 3
@@ -28,8 +29,8 @@ RAMP = 0.5
 
 @F.arrow_udf(LongType())
 def count_words(text: pa.Array) -> pa.Array:
-    words = find_words(*text_bytes(text), hashed=False)
-    return pa.array(words.first[1:] - words.first[:-1])
+    counts = [np.diff(find_words(*text_bytes(part), hashed=False).first) for part in column_slices(text)]
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
 
 @F.arrow_udf(StringType())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtopics.llm.components import connected_components
 from jobtopics.llm.tables import read_documents, stored
-from jobtopics.llm.words import LOWER, text_bytes
+from jobtopics.llm.words import LOWER, column_slices, text_bytes
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -52,9 +52,11 @@ def simhash_column(shingle_words: int = SHINGLE_WORDS):
     """A function that gives the SimHash of a text column as a signed long; null counts as empty."""
     @F.arrow_udf("long")
     def run(text: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(text)
-        raw = LOWER[data].tobytes()
-        found = [simhash(raw[a:b], shingle_words) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        found = []
+        for part in column_slices(text):
+            data, offsets = text_bytes(part)
+            raw = LOWER[data].tobytes()
+            found += [simhash(raw[a:b], shingle_words) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
         return pa.array(np.array(found, dtype=np.uint64).view(np.int64))
 
     return run
@@ -75,37 +77,37 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarra
             parent = parent[parent]
 
 
+def _quarter_counts(prints: np.ndarray) -> np.ndarray:
+    """How many bits are set in each 16 bits of the fingerprints, one row for each."""
+    return np.bitwise_count(prints.view(np.uint16).reshape(-1, 4)).astype(np.int16)
+
+
 def close_pairs(left: np.ndarray, right: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between fingerprints at most ``max_bits`` apart, thinned to a forest.
 
-    Both sides are grouped by the bits set in their lower halves; groups whose counts
-    already differ too much are skipped.
+    Both sides are grouped by the population counts of their four quarters.  The differences
+    of these counts add up to a lower bound of the distance, so most groups need not meet.
     """
     nodes = np.concatenate([left, right])
-    half = np.uint64(0xFFFFFFFF)
-    groups = []
-    for side, start in ((left, 0), (right, len(left))):
-        low = np.bitwise_count(side & half).astype(np.int64)
-        high = np.bitwise_count(side >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(low * 64 + high, kind="stable")
-        keys, begins = np.unique((low * 64 + high)[order], return_index=True)
-        groups.append((side[order], order + start, keys, np.append(begins, len(side))))
-    (xs, x_at, x_keys, x_begin), (ys, y_at, y_keys, y_begin) = groups
+    kinds, kind = np.unique(_quarter_counts(left), axis=0, return_inverse=True)
+    others, other = np.unique(_quarter_counts(right), axis=0, return_inverse=True)
+    order = np.argsort(kind, kind="stable")
+    begins = np.searchsorted(kind[order], np.arange(len(kinds) + 1))
     found_a, found_b, pending = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    for k, key in enumerate(x_keys):
-        near = np.abs(y_keys // 64 - key // 64) + np.abs(y_keys % 64 - key % 64) <= max_bits
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], near.view(np.int8), [0]])))
-        for y_from, y_to in zip(y_begin[edges[::2]], y_begin[edges[1::2]]):
-            block = ys[y_from:y_to]
-            rows = max(1, _BLOCK // 8 // len(block))
-            for at in range(x_begin[k], x_begin[k + 1], rows):
-                stop = min(at + rows, x_begin[k + 1])
-                apart = np.bitwise_count(xs[at:stop, None] ^ block[None, :])
-                i, j = np.divmod(np.flatnonzero(apart <= max_bits), len(block))
-                if len(i):
-                    found_a.append(x_at[at + i])
-                    found_b.append(y_at[y_from + j])
-                    pending += len(i)
+    for k, counts in enumerate(kinds):
+        near = np.abs(others - counts).sum(1) <= max_bits
+        met = np.flatnonzero(near[other])
+        if not len(met):
+            continue
+        block = right[met]
+        rows = max(1, _BLOCK // 8 // len(block))
+        for at in range(begins[k], begins[k + 1], rows):
+            own = order[at:min(at + rows, begins[k + 1])]
+            apart = np.bitwise_count(left[own, None] ^ block[None, :])
+            i, j = np.divmod(np.flatnonzero(apart <= max_bits), len(block))
+            found_a.append(own[i])
+            found_b.append(met[j] + len(left))
+            pending += len(i)
             if pending > _BLOCK:
                 a, b = _forest(np.concatenate(found_a), np.concatenate(found_b), len(nodes))
                 found_a, found_b, pending = [a], [b], 0

@@ -54,6 +54,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def column_slices(column: pa.Array) -> Iterator[pa.Array]:
+    """A string column in parts of bounded size, like ``slices``."""
+    for batch in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])])):
+        yield batch.column("text")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows in them; null counts as empty."""
     column = column.cast(pa.large_string())
