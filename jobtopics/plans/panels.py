@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from jobtopics.functions.categories import CATEGORIES
 from jobtopics.operators import mapping as mp
 from jobtopics.operators import panel
-from jobtopics.operators.positions import firm_identifiers, with_start_month
+from jobtopics.operators.positions import (filter_years, firm_identifiers, in_universe, with_start_month,
+                                           with_start_year)
 from jobtopics.plans.common import clean, materialize, table, window_positions
+from jobtopics.plans.positions import DELIVERY_CUTOFF
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
 from jobtopics.session import run_folder
 from jobtopics.sources.sinks import read_finished_partitions, write_missing_partitions
 
+#: Counts that differ by no more than this are the same.
+REVISION_MARGIN = 1e-6
+
 
 def new_jobs_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted count of all new jobs per firm and start month, all years."""
@@ -59,6 +64,32 @@ def long_month_role(spark: SparkSession, base_dir: str) -> DataFrame:
                                    ["rcid", "start_month", "category"])
 
 
+def panel_revisions(spark: SparkSession, base_dir: str, cutoff: str = DELIVERY_CUTOFF) -> DataFrame:
+    """What rows loaded from ``cutoff`` on change in the counts of ``long_month_role``.
+
+    One row for each firm, month and category whose count moves, with the count before the
+    delivery and the count with it; both use the mapping made from all rows.  One aggregate
+    finds the latest version of a position with and without the delivery.
+    """
+    from jobtopics.plans.roles import mapping_of
+    raw = in_universe(table(spark, base_dir, "job_positions"), table(spark, base_dir, "firm_links"))
+    version = F.struct("rcid", "startdate", "weight", "role_k10000")
+    earlier = F.when(F.col("loaded_at") < F.to_timestamp(F.lit(cutoff)), F.col("loaded_at"))
+    versions = raw.groupBy("position_id").agg(F.max_by(version, earlier).alias("old"),
+                                              F.max_by(version, "loaded_at").alias("new"))
+    # Positions that the delivery leaves as they are do count, since totals are reported.
+    state = lambda name: F.struct(F.lit(name).alias("state"), F.col(name).alias("row"))
+    rows = (versions.select(F.inline(F.array(state("old"), state("new")))).filter("row is not null")
+            .select("state", "row.*"))
+    rows = with_start_month(filter_years(with_start_year(rows)))
+    tagged = panel.explode_categories(mp.positions_by_role(rows, mapping_of(spark, base_dir)))
+    weight = lambda name: F.when(F.col("state") == name, F.col("weight"))
+    counts = (tagged.withColumns({"_old": weight("old"), "_new": weight("new")})
+              .groupBy("rcid", "start_month", "category")
+              .agg(panel.weighted_sum("_old").alias("old_count"), panel.weighted_sum("_new").alias("new_count")))
+    return counts.filter(F.abs(F.col("new_count") - F.col("old_count")) > REVISION_MARGIN)
+
+
 def role_firm_months(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per firm-month with any new job: all new jobs and the 26 role-mapped counts.
 
@@ -186,3 +217,15 @@ FROM clean c LEFT JOIN (SELECT * FROM mapping WHERE len(sasb_categories) > 0) m
 WHERE c.start_year BETWEEN 2007 AND 2025"""
 INCREMENTAL_YEARS_SQL = _role_sql() + """SELECT position_id, rcid, startdate, role_k10000, weight,
   start_year FROM pbr"""
+PANEL_REVISIONS_SQL = _role_sql() + ", " + CLEAN_POSITIONS_CTE.replace("clean AS", "clean_before AS").replace(
+    "FROM job_positions p", f"FROM (SELECT * FROM job_positions WHERE loaded_at < TIMESTAMP '{DELIVERY_CUTOFF}') p") + """,
+lmr_before AS (
+  SELECT rcid, start_month, cat AS category, sum(CAST(weight AS DECIMAL(38,12))) AS w
+  FROM (SELECT c.rcid, c.start_month, c.weight, unnest(m.sasb_categories) AS cat
+        FROM clean_before c JOIN mapping m USING (role_k10000) WHERE c.start_year BETWEEN 2007 AND 2025)
+  GROUP BY ALL)
+SELECT * FROM (
+  SELECT rcid, start_month, category, coalesce(CAST(b.w AS DOUBLE), 0) AS old_count,
+         coalesce(a.job_weighted_count, 0) AS new_count
+  FROM lmr_before b FULL JOIN lmr a USING (rcid, start_month, category))
+WHERE abs(new_count - old_count) > 0.000001"""

@@ -7,12 +7,15 @@ chosen ids only.
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtopics.functions.categories import CATEGORIES
 from jobtopics.functions.dates import year_of
 from jobtopics.operators import classify as cl
+from jobtopics.operators import mapping as mp
 from jobtopics.operators import prompts as pr
 from jobtopics.operators import results as res
 from jobtopics.operators import sampling as smp
@@ -123,6 +126,57 @@ def description_classification(spark: SparkSession, base_dir: str, out_path: str
     return stored.select("row_position", "position_id", "reply", "replied_at")
 
 
+def role_lists(spark: SparkSession, base_dir: str, rates: tuple[float, ...]) -> list[DataFrame]:
+    """The categories of each fine role by every method that goes by roles, one table each.
+
+    ``role_categories`` come from the title classifier, ``description_categories`` are all that
+    the description classifier gave to positions of the role, and ``two_step_05_categories``
+    is the mapping at the least rate 0.5; there is one for each of ``rates``.
+    """
+    jobs = roles.sampled(spark, base_dir)
+    lists = [res.union_categories(roles.role_results_of(spark, base_dir)).withColumnRenamed(
+                 "sasb_categories", "role_categories"),
+             res.union_categories(jobs).withColumnRenamed("sasb_categories", "description_categories")]
+    for rate in rates:
+        mapping = roles.mapping_of(spark, base_dir, replace(roles.SETTINGS, min_rate=rate), jobs)
+        lists.append(mapping.select("role_k10000", F.col("sasb_categories").alias(
+            f"two_step_{round(rate * 10):02d}_categories")))
+    return [found.filter(mp.non_empty_role()) for found in lists]
+
+
+def with_lists(positions: DataFrame, by_role: list[DataFrame]) -> DataFrame:
+    """Positions with the lists of their fine role, null where it has none."""
+    for lists in by_role:
+        positions = positions.join(lists, "role_k10000", "left")
+    return positions
+
+
+def method_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each two tagging methods agree on each category, over all window positions.
+
+    ``n_a`` and ``n_b`` count the positions that a method gives the category, ``n_both`` those
+    that both do; ``jaccard`` is the share of the positions of either that both have.
+    """
+    positions = window_positions(spark, base_dir)
+    keyword = keywords.categories_of(spark, base_dir, positions)
+    found = with_lists(positions.select("position_id", "role_k10000").join(keyword, "position_id", "left"),
+                       role_lists(spark, base_dir, (0.5,)))
+    lists = {"description": "description_categories", "keyword": "categories", "role": "role_categories",
+             "two_step": "two_step_05_categories"}
+    given = found.select(*[F.coalesce(column, mp.empty_list()).alias(name) for name, column in lists.items()])
+    each = given.withColumn("category", F.explode(F.array_distinct(F.flatten(F.array(*lists)))))
+    has = {name: F.array_contains(name, F.col("category")) for name in lists}
+    pairs = list(combinations(lists, 2))
+    counts = each.groupBy("category").agg(*[F.count_if(has[name]).alias(name) for name in lists],
+                                          *[F.count_if(has[a] & has[b]).alias(f"{a}+{b}") for a, b in pairs])
+    every = spark.createDataFrame([(c,) for c in CATEGORIES], "category string")
+    number = lambda name: F.coalesce(F.col(name), F.lit(0))
+    rows = F.array(*[F.struct(F.lit(a).alias("method_a"), F.lit(b).alias("method_b"), number(a).alias("n_a"),
+                              number(b).alias("n_b"), number(f"{a}+{b}").alias("n_both")) for a, b in pairs])
+    return (every.join(counts, "category", "left").select("category", F.inline(rows))
+            .withColumn("jaccard", F.try_divide("n_both", F.col("n_a") + F.col("n_b") - F.col("n_both"))))
+
+
 def method_comparison(spark: SparkSession, base_dir: str, out_path: str | None = None,
                       rates: tuple[float, ...] = (0.5, 0.3)) -> DataFrame:
     """Each position of the random sample with the categories that every method gives it.
@@ -135,20 +189,10 @@ def method_comparison(spark: SparkSession, base_dir: str, out_path: str | None =
     path = out_path or run_folder(spark, "method_comparison")
     positions = materialize(sampled_positions(spark, base_dir))
     keyword = keywords.categories_of(spark, base_dir, positions).withColumnRenamed("categories", "keyword_categories")
-    jobs = roles.sampled(spark, base_dir)
-    by_role = [res.union_categories(roles.role_results_of(spark, base_dir)).withColumnRenamed(
-                   "sasb_categories", "role_categories"),
-               res.union_categories(jobs).withColumnRenamed("sasb_categories", "description_categories")]
-    names = ["keyword_categories", "role_categories", "description_categories"]
-    for rate in rates:
-        names.append(f"two_step_{round(rate * 10):02d}_categories")
-        mapping = roles.mapping_of(spark, base_dir, replace(roles.SETTINGS, min_rate=rate), jobs)
-        by_role.append(mapping.select("role_k10000", F.col("sasb_categories").alias(names[-1])))
-    found = positions.join(keyword, "position_id", "left")
-    for lists in by_role:
-        found = found.join(lists.filter("role_k10000 <> ''"), "role_k10000", "left")
-    none = F.array().cast("array<string>")
-    listed = [F.array_sort(F.array_distinct(F.coalesce(name, none))).alias(name) for name in names]
+    by_role = role_lists(spark, base_dir, rates)
+    names = ["keyword_categories", *[lists.columns[-1] for lists in by_role]]
+    found = with_lists(positions.join(keyword, "position_id", "left"), by_role)
+    listed = [F.array_sort(F.array_distinct(F.coalesce(name, mp.empty_list()))).alias(name) for name in names]
     before = RANDOM_SAMPLE_COLUMNS[:RANDOM_SAMPLE_COLUMNS.index("enddate") + 1]
     after = RANDOM_SAMPLE_COLUMNS[len(before):]
     write_parquet(found.select(*before, year_of("enddate").alias("end_year"), *after, *listed), path)
@@ -267,3 +311,29 @@ UNION ALL
 SELECT 'TOTAL (any category)', method, count(*) FILTER (WHERE len(cats) > 0),
        round(count(*) FILTER (WHERE len(cats) > 0) * 100.0 / (SELECT count(*) FROM rs), 3)
 FROM long GROUP BY method"""
+
+METHOD_AGREEMENT_SQL = _FULL_WITH + """,
+by_description AS (SELECT role_k10000, flatten(list(sasb_categories)) AS cats FROM sampled GROUP BY role_k10000),
+given AS (
+  SELECT DISTINCT position_id, 'keyword' AS method, category FROM tagged
+  UNION ALL
+  SELECT DISTINCT w.position_id, r.method, r.category FROM win w JOIN (
+    SELECT role_k10000, 'description' AS method, unnest(cats) AS category FROM by_description
+    UNION ALL SELECT role_k10000, 'role', unnest(sasb_categories) FROM role_union
+    UNION ALL SELECT role_k10000, 'two_step', unnest(sasb_categories) FROM mapping) r USING (role_k10000)
+  WHERE w.role_k10000 <> ''),
+single AS (SELECT method, category, count(*) AS n FROM given GROUP BY ALL),
+double AS (
+  SELECT a.method AS method_a, b.method AS method_b, a.category, count(*) AS n
+  FROM given a JOIN given b ON a.position_id = b.position_id AND a.category = b.category AND a.method < b.method
+  GROUP BY ALL),
+methods AS (SELECT unnest(['description', 'keyword', 'role', 'two_step']) AS method),
+grid AS (
+  SELECT c.category, a.method AS method_a, b.method AS method_b
+  FROM (SELECT unnest([""" + ", ".join(f"'{c}'" for c in CATEGORIES) + """]) AS category) c, methods a, methods b
+  WHERE a.method < b.method)
+SELECT *, CASE WHEN n_a + n_b > n_both THEN n_both / (n_a + n_b - n_both) END AS jaccard FROM (
+  SELECT g.category, g.method_a, g.method_b, coalesce(a.n, 0) AS n_a, coalesce(b.n, 0) AS n_b, coalesce(d.n, 0) AS n_both
+  FROM grid g LEFT JOIN single a ON a.category = g.category AND a.method = g.method_a
+  LEFT JOIN single b ON b.category = g.category AND b.method = g.method_b
+  LEFT JOIN double d ON d.category = g.category AND d.method_a = g.method_a AND d.method_b = g.method_b)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from jobtopics.plans import keywords, panels, positions, prompts, roles, samples
+from jobtopics.plans import hires, keywords, panels, phrases, positions, prompts, roles, samples
 
 CASES = [
     (positions.load_positions, positions.LOAD_POSITIONS_SQL),
@@ -66,6 +66,10 @@ CASES = [
     (panels.panel_nonzero_rows, panels.PANEL_NONZERO_ROWS_SQL),
     (panels.coverage, panels.COVERAGE_SQL),
     (panels.incremental_years, panels.INCREMENTAL_YEARS_SQL),
+    (panels.panel_revisions, panels.PANEL_REVISIONS_SQL),
+    (samples.method_agreement, samples.METHOD_AGREEMENT_SQL),
+    (hires.topic_hire_origins, hires.TOPIC_HIRE_ORIGINS_SQL),
+    (phrases.keyword_candidates, phrases.KEYWORD_CANDIDATES_SQL),
 ]
 
 
