@@ -32,6 +32,14 @@ def _places(words: Words) -> np.ndarray:
     return np.arange(len(words.hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
 
 
+def _run_starts(places: pa.ListArray, words: Words, size: int) -> np.ndarray:
+    """The words at the given places of each text, if a run of ``size`` words fits there."""
+    document = np.repeat(np.arange(len(places)), np.asarray(places.value_lengths()))
+    at = np.asarray(places.flatten()).astype(np.int64)
+    fits = at + size <= np.diff(words.first)[document]
+    return (at + words.first[document])[fits]
+
+
 def _anchors(window: int):
     """Hashes of the word runs at cover positions, short enough to lie in every window there."""
     size = window - PERIOD + 1
@@ -58,8 +66,7 @@ def _windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(*text_bytes(batch.column("text")))
-            anchors = batch.column("places")
-            at = np.asarray(anchors.flatten()) + np.repeat(words.first[:-1], np.asarray(anchors.value_lengths()))
+            at = _run_starts(batch.column("places"), words, size)
             # A window holds an anchor if it starts up to window - size words before it.
             reach = window - size
             near = covered(at, reach + 1, len(words.hashes) + reach)[reach:]
@@ -89,8 +96,7 @@ def _removal(window: int):
             data, offsets = text_bytes(batch.column("text"))
             words = find_words(data, offsets, hashed=False)
             places = batch.column("places").fill_null(pa.scalar([], batch.column("places").type))
-            at = np.asarray(places.flatten()) + np.repeat(words.first[:-1], np.asarray(places.value_lengths()))
-            gone = covered(at.astype(np.int64), window, len(words.starts))
+            gone = covered(_run_starts(places, words, window), window, len(words.starts))
             raw, kept, removed = data.tobytes(), [], []
             for a, b in zip(words.first[:-1], words.first[1:]):
                 stay = ~gone[a:b]
@@ -110,7 +116,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined
     by single spaces, one row per row of ``docs``.  Runs in the same document count, also if
     they overlap, and all occurrences go, the first included.  Runs are judged on the texts
-    as they are given.  A null text has no words.  Rows with equal ids must have equal texts.
+    as they are given.  A null text has no words.  Different texts with the same id share their repeated places:
+    what is repeated in one of them is also dropped at the same places of the others.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
