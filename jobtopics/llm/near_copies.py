@@ -180,8 +180,8 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     """The document with the smallest id of each group of near copies, with all its columns."""
     simhash_of = simhash_column(shingle_words)
     prints = stored(docs.select("doc_id", simhash_of("text").alias("simhash")), "fingerprints")
-    kept = _groups(prints, max_bits).select(F.xxhash64("first.doc_id", "first.simhash").alias("_key")).distinct()
-    return (docs.withColumn("_key", F.xxhash64("doc_id", simhash_of("text")))
+    kept = _groups(prints, max_bits).select(F.struct("first.doc_id", "first.simhash").alias("_key")).distinct()
+    return (docs.withColumn("_key", F.struct("doc_id", simhash_of("text").alias("simhash")))
             .join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns))
 
 
