@@ -8,7 +8,9 @@ together in the text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,10 @@ from jobtopics.llm.words import LOWER, find_words, in_one_document, slices, text
 
 SHINGLE_WORDS = 5
 MIN_SHARE = 0.8
-#: Bands of one hash each.  A window that holds 0.8 of a notice's shingles has at least one
-#: fifth of all shingles in common with it, so a band agrees with probability
-#: 1 - 0.8 ** 40 = 0.9999.
-BANDS = 40
+#: Bands of one hash each.  A window that holds 0.8 of a notice's shingles is at most five
+#: times as long, so they have 0.15 of all shingles in common, and some band agrees with a
+#: probability of at least 1 - 0.85 ** 64 = 0.99997.
+BANDS = 64
 
 #: Notices by which a text is put under a license, by SPDX identifier.
 NOTICES = {
@@ -41,6 +43,8 @@ NOTICES = {
 #: Letters, digits and bytes of other scripts stay; punctuation parts words.
 _PLAIN = np.where(np.char.isalnum(np.array([chr(i) for i in range(256)])) | (np.arange(256) > 127), LOWER, 32).astype(np.uint8)
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: A mask for the bits by which least hashes are looked up.
+_LAST_BITS = (1 << 13) - 1
 
 FOUND = "license string, start long, end long, share double"
 
@@ -52,27 +56,67 @@ def _shingles(column: pa.Array):
     return words, window_hashes(words.hashes, SHINGLE_WORDS, seed=3), in_one_document(words, SHINGLE_WORDS)
 
 
-def _least(hashes: np.ndarray, factor: np.uint64, block: int) -> np.ndarray:
-    """The least value in each pair of neighbouring blocks, after a permutation of all values."""
-    values = np.full(-(-len(hashes) // block) * block + block, np.uint64(2**64 - 1))
-    values[:len(hashes)] = (hashes * factor) >> np.uint64(1)
-    blocks = values.reshape(-1, block).min(axis=1)
-    return np.minimum(blocks[:-1], blocks[1:])
+class _Notice(NamedTuple):
+    license: str
+    #: Its distinct shingles in order of their hashes.
+    shingles: np.ndarray
+    #: A place that holds the notice has at most so many shingles.
+    block: int
 
 
-def _catalog(notices: Mapping[str, list[str]]) -> list[tuple]:
-    """For each notice its license, its shingles, the block size that fits it and its signature."""
-    catalog = []
+def _catalog(notices: Mapping[str, list[str]]) -> tuple[list[_Notice], np.ndarray]:
+    """All notices, and a row of least hashes for each."""
+    catalog, signatures = [], []
     for license_, texts in notices.items():
         for text in texts:
             _, hashes, _ = _shingles(pa.array([text]))
             if not len(hashes):
                 raise ValueError(f"a notice needs {SHINGLE_WORDS} words: {text!r}")
-            # Two neighbouring blocks always hold the whole notice, wherever it starts.
-            block = 1 << (len(hashes) - 1).bit_length()
-            signature = [((hashes * factor) >> np.uint64(1)).min() for factor in _FACTORS]
-            catalog.append((license_, np.unique(hashes), block, signature))
-    return catalog
+            # Room for as many words put in between as may be missing.
+            block = 1 << (math.ceil(len(hashes) / MIN_SHARE) - 1).bit_length()
+            catalog.append(_Notice(license_, np.unique(hashes), block))
+            signatures.append(((hashes * _FACTORS[:, None]) >> np.uint64(1)).min(axis=1))
+    return catalog, np.array(signatures)
+
+
+class _Index:
+    """Retrieves the notices that share a least hash with two neighbouring blocks of shingles.
+
+    Two neighbouring blocks always hold a whole place, wherever it starts.
+    """
+
+    def __init__(self, catalog: list[_Notice], signatures: np.ndarray):
+        blocks = np.array([notice.block for notice in catalog])
+        self.largest = int(blocks.max())
+        self.tables = {}
+        for block in np.unique(blocks).tolist():
+            fitting = np.flatnonzero(blocks == block)
+            for band in range(BANDS):
+                order = np.argsort(signatures[fitting, band], kind="stable")
+                least = signatures[fitting[order], band]
+                # Most values are ruled out by their last bits.
+                maybe = np.zeros(_LAST_BITS + 1, dtype=bool)
+                maybe[least & np.uint64(_LAST_BITS)] = True
+                self.tables[block, band] = maybe, least, fitting[order]
+
+    def near(self, hashes: np.ndarray) -> list[tuple[int, int]]:
+        """Pairs of a notice and the first shingle of two blocks that may hold it."""
+        found = set()
+        for band, factor in enumerate(_FACTORS):
+            values, block = (hashes * factor) >> np.uint64(1), 1
+            while block <= self.largest:
+                if (block, band) in self.tables:
+                    maybe, least, notices = self.tables[block, band]
+                    both = values.copy()
+                    np.minimum(values[:-1], values[1:], out=both[:-1])
+                    at = np.flatnonzero(maybe[both & np.uint64(_LAST_BITS)])
+                    begin, end = (np.searchsorted(least, both[at], side) for side in ("left", "right"))
+                    for i in np.flatnonzero(begin < end).tolist():
+                        found.update((n, int(at[i]) * block) for n in notices[begin[i]:end[i]].tolist())
+                if len(values) % 2:
+                    values = np.append(values, values[-1])
+                values, block = np.minimum(values[::2], values[1::2]), block * 2
+        return sorted(found)
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, min_share: float = MIN_SHARE) -> DataFrame:
@@ -83,56 +127,62 @@ def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
     punctuation do not matter.  A null text counts as empty; repeated rows give repeated
     places.  All texts are searched whole.
     """
-    catalog = _catalog(notices)
-    sizes = sorted({block for _, _, block, _ in catalog})
+    catalog, signatures = _catalog(notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _Index(catalog, signatures)
         for batch in slices(batches):
             words, hashes, inside = _shingles(batch.column("text"))
             documents = words.documents()
             found = set()
-            for block in sizes:
-                fitting = [entry for entry in catalog if entry[2] == block]
-                near = [np.zeros(0, np.int64) for _ in fitting]
-                for band, factor in enumerate(_FACTORS if len(hashes) else ()):
-                    least = _least(hashes, factor, block)
-                    for i, entry in enumerate(fitting):
-                        near[i] = np.union1d(near[i], np.flatnonzero(least == entry[3][band]))
-                for (license_, shingles, _, _), windows in zip(fitting, near):
-                    found |= _places(license_, shingles, windows.astype(np.int64) * block, 2 * block,
-                                     hashes, inside, documents, min_share)
+            for notice, start in index.near(hashes) if len(hashes) else ():
+                found |= _places(catalog[notice], start, hashes, inside, documents, min_share)
             yield _rows(batch, words, _best(found))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {id_type}, {FOUND}")
 
 
-def _places(license_, shingles, starts, length, hashes, inside, documents, min_share) -> set[tuple]:
-    """Check windows exactly: (share, first shingle, last shingle, license) of those that pass."""
+def _places(notice: _Notice, start: int, hashes, inside, documents, min_share) -> set[tuple]:
+    """Check two blocks exactly: (share, first shingle, last shingle, license, shingles held).
+
+    A stretch of up to ``notice.block`` shingles is tried from every shingle of the notice on,
+    and the distinct ones in it are counted, so phrases that come again do no harm.
+    """
+    stop = min(start + 2 * notice.block, len(hashes))
+    which = np.minimum(np.searchsorted(notice.shingles, hashes[start:stop]), len(notice.shingles) - 1)
+    held = np.flatnonzero((notice.shingles[which] == hashes[start:stop]) & inside[start:stop])
+    least = min_share * len(notice.shingles)
+    if len(held) < least:
+        return set()
+    which, at, n = which[held], held + start, len(held)
+    order = np.argsort(which, kind="stable")
+    again = np.flatnonzero(which[order][1:] == which[order][:-1])
+    since = np.zeros(n, dtype=np.int64)
+    since[order[again + 1]] = order[again] + 1
+    # A shingle is new to the stretches that start after its last occurrence, near enough and in its text.
+    since = np.maximum(since, np.searchsorted(at, at - notice.block, side="right"))
+    since = np.maximum(since, np.searchsorted(documents[at], documents[at]))
+    distinct = np.cumsum(np.bincount(since, minlength=n) - np.bincount(np.arange(1, n), minlength=n))
     found = set()
-    for start in starts.tolist():
-        at = np.arange(start, min(start + length, len(hashes)))
-        held: dict = {}
-        for i in [*at[inside[at] & np.isin(hashes[at], shingles)].tolist(), None]:
-            # A shingle that comes again, or the next text, begins another notice.
-            if held and (i is None or hashes[i] in held or documents[i] != documents[next(iter(held.values()))]):
-                if len(held) >= min_share * len(shingles):
-                    found.add((len(held) / len(shingles), min(held.values()), max(held.values()), license_))
-                held = {}
-            if i is not None:
-                held[hashes[i]] = i
+    for i in np.flatnonzero(distinct >= least).tolist():
+        end = np.searchsorted(at, at[i] + notice.block)
+        last = i + int(np.flatnonzero(since[i:end] <= i)[-1])
+        found.add((int(distinct[i]) / len(notice.shingles), int(at[i]), int(at[last]), notice.license, int(distinct[i])))
     return found
 
 
 def _best(found: set[tuple]) -> list[tuple]:
-    """Of places of one license that overlap, the one that holds most of its notice."""
+    """Of places that overlap, the one that explains most of the text.
+
+    That is the one with the most shingles of its notice, less the others in between.
+    """
     kept: list[tuple] = []
-    taken: dict = {}
-    for place in sorted(found, key=lambda p: (-p[0], p[1], p[2], p[3])):
-        _, first, last, license_ = place
-        shingles = range(first, last + 1)
-        if taken.setdefault(license_, set()).isdisjoint(shingles):
-            taken[license_].update(shingles)
+    taken = np.zeros(max((place[2] for place in found), default=0) + 1, dtype=bool)
+    for place in sorted(found, key=lambda p: (p[2] - p[1] - 2 * p[4], -p[0], p[1:])):
+        _, first, last, _, _ = place
+        if not taken[first:last + 1].any():
+            taken[first:last + 1] = True
             kept.append(place)
     return sorted(kept, key=lambda p: p[1:])
 
