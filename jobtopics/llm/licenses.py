@@ -16,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtopics.llm.license_wordings import all_wordings
 from jobtopics.llm.tables import read_documents
 from jobtopics.llm.words import LOWER, find_words, in_one_document, slices, text_bytes, window_hashes
 
-SHINGLE_WORDS = 5
+#: Four words hold the shortest notices, such as "SPDX-License-Identifier: MIT".
+SHINGLE_WORDS = 4
 MIN_SHARE = 0.8
 #: Bands of one hash each.  A window that holds 0.8 of a notice's shingles is at most five
 #: times as long, so they have 0.15 of all shingles in common, and some band agrees with a
@@ -27,18 +29,7 @@ MIN_SHARE = 0.8
 BANDS = 64
 
 #: Notices by which a text is put under a license, by SPDX identifier.
-NOTICES = {
-    "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met"],
-}
+NOTICES = all_wordings(SHINGLE_WORDS)
 
 #: Letters, digits and bytes of other scripts stay; punctuation parts words.
 _PLAIN = np.where(np.char.isalnum(np.array([chr(i) for i in range(256)])) | (np.arange(256) > 127), LOWER, 32).astype(np.uint8)
@@ -60,6 +51,8 @@ class _Notice(NamedTuple):
     license: str
     #: Its distinct shingles in order of their hashes.
     shingles: np.ndarray
+    #: How many it has with repeats.
+    length: int
     #: A place that holds the notice has at most so many shingles.
     block: int
 
@@ -74,7 +67,7 @@ def _catalog(notices: Mapping[str, list[str]]) -> tuple[list[_Notice], np.ndarra
                 raise ValueError(f"a notice needs {SHINGLE_WORDS} words: {text!r}")
             # Room for as many words put in between as may be missing.
             block = 1 << (math.ceil(len(hashes) / MIN_SHARE) - 1).bit_length()
-            catalog.append(_Notice(license_, np.unique(hashes), block))
+            catalog.append(_Notice(license_, np.unique(hashes), len(hashes), block))
             signatures.append(((hashes * _FACTORS[:, None]) >> np.uint64(1)).min(axis=1))
     return catalog, np.array(signatures)
 
@@ -123,8 +116,8 @@ def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
     """Each place where a text holds ``min_share`` of a notice's shingles or more.
 
     Returns ``doc_id``, ``license``, ``start`` and ``end`` (code points, end exclusive) and
-    ``share``, one row per place; a text without notices gives no row.  Letter case and
-    punctuation do not matter.  A null text counts as empty; repeated rows give repeated
+    ``share``, one row per place; a text without notices gives no row.  Where notices overlap,
+    the one that fits best is given.  Letter case and punctuation do not matter.  A null text counts as empty; repeated rows give repeated
     places.  All texts are searched whole.
     """
     catalog, signatures = _catalog(notices)
@@ -144,10 +137,11 @@ def license_notices(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
 
 
 def _places(notice: _Notice, start: int, hashes, inside, documents, min_share) -> set[tuple]:
-    """Check two blocks exactly: (share, first shingle, last shingle, license, shingles held).
+    """Check two blocks exactly: (share, first shingle, last shingle, license, fit).
 
     A stretch of up to ``notice.block`` shingles is tried from every shingle of the notice on,
-    and the distinct ones in it are counted, so phrases that come again do no harm.
+    and the distinct ones in it are counted, so phrases that come again do no harm.  The fit is that count less the
+    shingles in between that are not the notice's.
     """
     stop = min(start + 2 * notice.block, len(hashes))
     which = np.minimum(np.searchsorted(notice.shingles, hashes[start:stop]), len(notice.shingles) - 1)
@@ -168,18 +162,20 @@ def _places(notice: _Notice, start: int, hashes, inside, documents, min_share) -
     for i in np.flatnonzero(distinct >= least).tolist():
         end = np.searchsorted(at, at[i] + notice.block)
         last = i + int(np.flatnonzero(since[i:end] <= i)[-1])
-        found.add((int(distinct[i]) / len(notice.shingles), int(at[i]), int(at[last]), notice.license, int(distinct[i])))
+        # The end of a notice may repeat what it said before.
+        while last + 1 < n and at[last + 1] == at[last] + 1 < at[i] + notice.length:
+            last += 1
+        others = int(at[last] - at[i]) - (last - i)
+        found.add((int(distinct[i]) / len(notice.shingles), int(at[i]), int(at[last]), notice.license,
+                   int(distinct[i]) - others))
     return found
 
 
 def _best(found: set[tuple]) -> list[tuple]:
-    """Of places that overlap, the one that explains most of the text.
-
-    That is the one with the most shingles of its notice, less the others in between.
-    """
+    """Of places that overlap, the one that fits best; the shorter one if several do."""
     kept: list[tuple] = []
     taken = np.zeros(max((place[2] for place in found), default=0) + 1, dtype=bool)
-    for place in sorted(found, key=lambda p: (p[2] - p[1] - 2 * p[4], -p[0], p[1:])):
+    for place in sorted(found, key=lambda p: (-p[4], -p[0], p[2] - p[1], p[1:])):
         _, first, last, _, _ = place
         if not taken[first:last + 1].any():
             taken[first:last + 1] = True
