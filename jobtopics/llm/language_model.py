@@ -4,10 +4,12 @@ Words are put into classes so that neighbouring classes predict each other well.
 probability of a word is that of its class after the class before it, times that of the
 word within its class.
 
-Classes are found for a fixed number of word groups: the most frequent words alone, and
-all others by their ending.  The exchange works on the counts of neighbouring groups,
-which have a fixed size however large the corpus is.  Word counts cover every word; they
-are joined to the texts' words, and only the most frequent ones are sent to all tasks.
+A first clustering covers a fixed number of word groups: the most frequent words alone, and
+all others by their ending.  Then every word of the corpus is placed by itself: Spark counts
+the classes next to each word, and in each round all words move at once to the class whose
+neighbours are most like theirs.  Only the class-by-class table goes through the driver.
+Word counts and classes are joined to the texts' words; only the most frequent ones are sent
+to all tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 from jobtopics.llm.tables import read_documents, stored
 from jobtopics.llm.words import LOWER, find_words, slices, text_bytes
 
+#: Fewest and most classes; in between, their number grows with the vocabulary.
 CLASSES = 32
+MOST_CLASSES = 128
 #: Words that are a group of their own, and groups of endings for the others.
 LEADERS = 512
 ENDINGS = 512
@@ -38,6 +42,9 @@ FOLDS = 10
 ADDED = 0.1
 TRANSITION_PRIOR = 50.0
 ROUNDS = 8
+#: Times that the classes next to all words are counted, and rounds of moves for each.
+COUNTS = 2
+MOVES = 4
 
 #: The hash of the token that ends each text.  No word has it but by chance.
 END = np.uint64(0x51ED270B9F6AE5D3)
@@ -159,19 +166,124 @@ def exchange_classes(counts: np.ndarray, n_classes: int = CLASSES, rounds: int =
     return class_of
 
 
+class _Classes:
+    """The class of each token as a neighbour: its own if it is known, or that of its ending."""
+
+    def __init__(self, hashes: np.ndarray, classes: np.ndarray, of_endings: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.classes, self.of_endings = hashes[order], classes[order], of_endings
+
+    def of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return self.of_endings[endings]
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.classes[at], self.of_endings[endings])
+
+
+def _count_contexts(classes: _Classes, n_classes: int):
+    """How often each class stands before a word (0, 1 ...) and after it (``n_classes`` ...)."""
+    def summed(parts):
+        hashes, contexts, counts = map(np.concatenate, zip(*parts))
+        order = np.lexsort((contexts, hashes))
+        hashes, contexts = hashes[order], contexts[order]
+        new = (hashes[1:] != hashes[:-1]) | (contexts[1:] != contexts[:-1])
+        begin = np.flatnonzero(np.concatenate([[True], new]))
+        return hashes[begin], contexts[begin], np.add.reduceat(counts[order], begin)
+
+    def row(part):
+        return pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1].astype(np.int32)),
+                                           pa.array(part[2])], ["hash", "context", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in slices(batches):
+            hashes, endings, _ = _tokens(batch.column("text"))
+            class_ = classes.of(hashes, endings)
+            words, which = np.unique(hashes, return_inverse=True)
+            keys = which * (2 * n_classes)
+            seen, counts = np.unique(np.concatenate([keys + np.roll(class_, 1), keys + n_classes + np.roll(class_, -1)]),
+                                     return_counts=True)
+            parts.append((words[seen // (2 * n_classes)], seen % (2 * n_classes), counts))
+            if sum(len(part[0]) for part in parts) > _GATHERED:
+                parts = [summed(parts)]
+                if len(parts[0][0]) > _GATHERED // 2:
+                    yield row(parts.pop())
+        if parts:
+            yield row(summed(parts))
+
+    return run
+
+
+def _place_words(table: np.ndarray):
+    """The best class of each word, given how often each class has each context."""
+    n_classes = len(table)
+    size = table[:, :n_classes].sum(1, keepdims=True)
+    fit = np.log((table + ADDED) / (size + ADDED * n_classes)).T
+
+    def placed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        lists = batch.column("contexts")
+        word = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
+        context, n = (np.asarray(part) for part in lists.flatten().flatten())
+        counts = np.bincount(word * len(fit) + context, n, len(lists) * len(fit)).reshape(len(lists), len(fit))
+        return counts, (counts @ fit).argmax(1)
+
+    return placed
+
+
+def _move_words(table: np.ndarray):
+    """Move all words to their best classes; returns the contexts that each class then has."""
+    placed = _place_words(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        new = np.zeros(table.shape)
+        for batch in batches:
+            if batch.num_rows:
+                counts, class_ = placed(batch)
+                new += np.eye(len(table))[class_].T @ counts
+        seen = np.flatnonzero(new)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(new.ravel()[seen].astype(np.int64))], ["pair", "n"])
+
+    return run
+
+
+def _word_classes(table: np.ndarray):
+    """The count and the class of each word."""
+    placed = _place_words(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                counts, class_ = placed(batch)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("hash"), pa.array(counts[:, :len(table)].sum(1).astype(np.int64)),
+                     pa.array(class_.astype(np.int32))], ["hash", "n", "class"])
+
+    return run
+
+
+def _summed(found: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """A table from the counts of its cells."""
+    cells = found.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(shape[0] * shape[1], dtype=np.int64)
+    table[cells["pair"]] = cells["n"]
+    return table.reshape(shape)
+
+
 class Model(NamedTuple):
-    """A fitted model: small tables for every task, and the counts of all words in Spark."""
+    """A fitted model: small tables for every task, and the counts and classes of all words in Spark."""
 
-    counts: DataFrame
+    words: DataFrame
     train_tokens: int
     n_words: int
-    leaders: np.ndarray
+    neighbours: _Classes
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    class_of: np.ndarray
+    frequent_classes: np.ndarray
+    #: Log probability of a class after the class before it.
     transitions: np.ndarray
-    #: Log share of a class that a word has for each of its occurrences, and that of an unknown word.
+    #: Log share of a class that a word has for each of its occurrences.
     known: np.ndarray
+    #: Log probability of an unknown word after each class.
     unknown: np.ndarray
 
 
@@ -182,41 +294,49 @@ def fit(docs: DataFrame) -> Model:
     total, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "hash").limit(FREQUENT).toPandas()
     hashes = top["hash"].to_numpy(np.int64).view(np.uint64)
-    leading = np.flatnonzero(hashes != END)[:LEADERS]
-    leaders = hashes[leading]
+    leaders = hashes[hashes != END][:LEADERS]
 
     size = ENDINGS + LEADERS
-    pairs = (docs.select("text").mapInArrow(_count_neighbours(_Groups(leaders)), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    neighbours = np.zeros(size * size, dtype=np.int64)
-    neighbours[pairs["pair"]] = pairs["n"]
-    neighbours = neighbours.reshape(size, size)
-    class_of = exchange_classes(neighbours)
-
+    neighbours = _summed(docs.select("text").mapInArrow(_count_neighbours(_Groups(leaders)), "pair long, n long"),
+                         (size, size))
+    n_classes = int(np.clip(round(n_words ** (1 / 3)), CLASSES, MOST_CLASSES))
+    class_of = exchange_classes(neighbours, n_classes)
+    member = np.eye(n_classes)[class_of]
+    after = member.T @ neighbours @ member
+    table = np.hstack([after.T, after])
+
+    classes = _Classes(leaders, class_of[ENDINGS:ENDINGS + len(leaders)], class_of[:ENDINGS])
+    for _ in range(COUNTS):
+        contexts = stored(docs.select("text").mapInArrow(_count_contexts(classes, n_classes), "hash long, context int, n long")
+                          .repartition("hash").groupBy("hash", "context").agg(F.sum("n").alias("n"))
+                          .groupBy("hash").agg(F.collect_list(F.struct("context", "n")).alias("contexts")), "word_contexts")
+        for _ in range(MOVES):
+            table = _summed(contexts.mapInArrow(_move_words(table), "pair long, n long"), table.shape)
+        words = stored(contexts.mapInArrow(_word_classes(table), "hash long, n long, class int"), "word_classes")
+        top = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toPandas()
+        hashes, own = top["hash"].to_numpy(np.int64).view(np.uint64), top["class"].to_numpy(np.int64)
+        neighbours_of, classes = classes, _Classes(hashes, own, class_of[:ENDINGS])
+
+    # The classes before each word, and the classes that words have in the end.
+    placed = words.groupBy("class").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).toPandas()
+    tokens = np.bincount(placed["class"], placed["n"], n_classes)
     # Words that occur once say how likely a class is to hold unknown words.
-    once = np.zeros(size)
-    for ending, n in counts.where("n = 1").groupBy("ending").count().collect():
-        once[ending] = n
-    np.subtract.at(once, top["ending"].to_numpy()[leading], top["n"].to_numpy()[leading] == 1)
-    once = np.bincount(class_of, once, CLASSES) + ADDED
-    tokens = np.bincount(class_of, neighbours.sum(0), CLASSES)
+    once = np.bincount(placed["class"], placed["once"], n_classes) + ADDED
     unknown = once / (tokens + once)
-
-    member = np.eye(CLASSES)[class_of]
-    after = member.T @ neighbours @ member
+    before = _summed(contexts.mapInArrow(_move_words(table), "pair long, n long"), table.shape)[:, :n_classes].T
     share = (tokens + ADDED) / (tokens + ADDED).sum()
-    transitions = (after + TRANSITION_PRIOR * share) / (after.sum(1, keepdims=True) + TRANSITION_PRIOR)
-    return Model(counts, total, n_words, leaders, hashes, top["n"].to_numpy(np.int64), class_of,
-                 np.log10(transitions), np.log10((1 - unknown) / np.maximum(tokens, 1)), np.log10(unknown))
+    transitions = (before + TRANSITION_PRIOR * share) / (before.sum(1, keepdims=True) + TRANSITION_PRIOR)
+    return Model(words, total, n_words, neighbours_of, hashes, top["n"].to_numpy(np.int64), own, np.log10(transitions),
+                 np.log10((1 - unknown) / np.maximum(tokens, 1)), np.log10(transitions @ unknown))
 
 
 def _score(model: Model, schema: StructType):
-    """What frequent words and class transitions give each text, and the other words in it."""
-    groups = _Groups(model.leaders)
+    """What frequent words give each text, and the other words in it with the classes before them."""
     order = np.argsort(model.frequent)
     frequent, n_frequent = model.frequent[order], np.log10(np.maximum(model.frequent_counts[order], 1))
     base = np.log10(model.frequent_counts[order] + ADDED)
-    class_of, transitions, known = model.class_of, model.transitions, model.known
+    own = model.frequent_classes[order]
+    neighbours, transitions, known = model.neighbours, model.transitions, model.known
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
@@ -224,21 +344,22 @@ def _score(model: Model, schema: StructType):
             hashes, endings, first = _tokens(batch.column("text"))
             n = batch.num_rows
             document = np.repeat(np.arange(n), np.diff(first))
-            class_ = class_of[groups.of(hashes, endings)]
-            score = transitions[np.concatenate([class_[-1:], class_[:-1]]), class_]
-            at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
-            common = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-            score = score + np.where(common, known[class_] + (n_frequent[at] if len(frequent) else 0), 0)
-            first_base = np.where(common, base[at] if len(frequent) else 0, 0)
+            before = np.roll(neighbours.of(hashes, endings), 1)
+            score, first_base, common = np.zeros(len(hashes)), np.zeros(len(hashes)), np.zeros(len(hashes), bool)
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+                common = frequent[at] == hashes
+                score = np.where(common, transitions[before, own[at]] + known[own[at]] + n_frequent[at], 0)
+                first_base = np.where(common, base[at], 0)
 
             rare = np.flatnonzero(~common)
-            rare = rare[np.lexsort((hashes[rare], document[rare]))]
-            new = np.concatenate([[True], (hashes[rare][1:] != hashes[rare][:-1])
-                                  | (document[rare][1:] != document[rare][:-1])])[:len(rare)]
+            rare = rare[np.lexsort((before[rare], hashes[rare], document[rare]))]
+            new = np.ones(len(rare), bool)
+            new[1:] = np.any([part[rare][1:] != part[rare][:-1] for part in (hashes, before, document)], axis=0)
             begin = np.flatnonzero(new)
             words = pa.StructArray.from_arrays(
-                [pa.array(hashes[rare][begin].view(np.int64)), pa.array(class_[rare][begin].astype(np.int32)),
-                 pa.array(np.diff(np.append(begin, len(rare))).astype(np.int32))], ["hash", "class", "n"])
+                [pa.array(hashes[rare][begin].view(np.int64)), pa.array(before[rare][begin].astype(np.int32)),
+                 pa.array(np.diff(np.append(begin, len(rare))).astype(np.int32))], ["hash", "before", "n"])
             lists = pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(document[rare][begin], np.arange(n + 1)).astype(np.int32)), words)
             yield pa.RecordBatch.from_arrays(
@@ -251,6 +372,20 @@ def _score(model: Model, schema: StructType):
     return run
 
 
+def _word_score(model: Model):
+    """The log probability of a word after a class; a word without a class is unknown."""
+    transitions, known, unknown = model.transitions, model.known, model.unknown
+
+    @F.arrow_udf(DoubleType())
+    def score(before: pa.Array, class_: pa.Array, n: pa.Array) -> pa.Array:
+        seen = np.asarray(class_.is_valid())
+        before, class_, n = (np.asarray(part.fill_null(0)) for part in (before, class_, n))
+        return pa.array(np.where(seen, transitions[before, class_] + known[class_] + np.log10(np.maximum(n, 1)),
+                                 unknown[before]))
+
+    return score
+
+
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """The log10 probability of each text, one row per row of ``docs``.
 
@@ -263,17 +398,16 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                          StructField("n_tokens", LongType()), StructField("n_known", LongType()),
                          StructField("base_score", DoubleType()), StructField("score", DoubleType()),
                          StructField("rare", ArrayType(StructType([
-                             StructField("hash", LongType()), StructField("class", IntegerType()),
+                             StructField("hash", LongType()), StructField("before", IntegerType()),
                              StructField("n", IntegerType())])))])
     texts = stored(docs.select("doc_id", "text", "held_out").mapInArrow(_score(model, schema), schema), "scored_texts")
     rare = texts.select("row", F.inline("rare")).withColumnRenamed("n", "times")
     seen = F.col("n").isNotNull()
-    emitted = F.when(seen, F.get(F.lit(model.known.tolist()), F.col("class")) + F.log10("n")).otherwise(
-        F.get(F.lit(model.unknown.tolist()), F.col("class")))
-    sums = (rare.join(model.counts.select("hash", "n"), "hash", "left").groupBy("row").agg(
+    emitted = _word_score(model)("before", "class", "n")
+    sums = (rare.join(model.words, "hash", "left").withColumn("_emitted", emitted).groupBy("row").agg(
         F.sum(F.when(seen, F.col("times")).otherwise(0)).alias("_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(ADDED))).alias("_base"),
-        F.sum(F.col("times") * emitted).alias("_score")))
+        F.sum(F.col("times") * F.col("_emitted")).alias("_score")))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     scale = float(np.log10(model.train_tokens + ADDED * (model.n_words + 1)))
     return texts.drop("rare").join(sums, "row", "left").select(
