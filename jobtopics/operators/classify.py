@@ -150,7 +150,7 @@ def classify(df: DataFrame, prompt_col: str, model, out_path: str, key: str | li
     shift when rows are added, so a natural key is safer.  ``shards`` (default: the
     shuffle partition count) strided shards by ``row_position mod shards`` are the
     parallel workers; each wave of ``wave_rows`` consecutive positions is one committed
-    append.  Returns the stored output.
+    append.  Returns the stored output, an empty table if there never was a row.
     """
     spark = df.sparkSession
     n_shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -167,6 +167,8 @@ def classify(df: DataFrame, prompt_col: str, model, out_path: str, key: str | li
             wave = wave.repartitionById(n_shards, "shard")
             out = classify_partitions(wave, prompt_col, model, open_requests, attempts, backoff)
             out.write.mode("append").parquet(out_path)
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], output_schema(todo, prompt_col))
     return spark.read.parquet(out_path)
 
 

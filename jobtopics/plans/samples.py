@@ -42,13 +42,14 @@ DESCRIPTION_TEMPLATE = ("Job description:\n{description}\n"
 def sampled_positions(spark: SparkSession, base_dir: str, n: int = RANDOM_SAMPLE_SIZE) -> DataFrame:
     """Clean window positions of the uniform sample, all columns.
 
-    The sample is drawn on ids alone; the wide columns are fetched afterwards by
-    a semi-join on the id, the key of the latest-version window, so only
-    sampled rows carry their texts.
+    The sample is drawn on ids alone.  Its last hash then cuts the raw rows while they are
+    scanned: the condition reads the id only, the key of the latest-version window, so
+    Spark applies it before any shuffle, and only sampled rows carry their texts.
     """
     positions = window_positions(spark, base_dir)
     ids = smp.top_n_by_hash(positions.select("position_id"), n)
-    return positions.join(ids, on="position_id", how="left_semi")
+    last = ids.agg(F.max(smp.hash_order())).first()[0]
+    return positions.filter(smp.hash_order() <= F.lit(last))
 
 
 def random_sample_of(spark: SparkSession, base_dir: str, n: int = RANDOM_SAMPLE_SIZE) -> DataFrame:
@@ -66,7 +67,7 @@ def stratified_of(spark: SparkSession, base_dir: str, quota: int = STRATUM_QUOTA
     Ids are chosen on narrow columns, with a mark for described rows in place of the text.
     Raw rows are then cut to each role's last chosen hash while they are scanned, so only
     the texts of chosen positions, and few others, are shuffled.  That table has one row
-    per role of the vocabulary, which does not grow with the positions.
+    per role, so Spark broadcasts it while it is small.
     """
     raw, firms = table(spark, base_dir, "job_positions"), table(spark, base_dir, "firm_links")
     described = F.col("description").isNotNull() & (F.col("description") != "")
@@ -81,9 +82,9 @@ def stratified_of(spark: SparkSession, base_dir: str, quota: int = STRATUM_QUOTA
 
 
 def rows_up_to(raw: DataFrame, ids: DataFrame) -> DataFrame:
-    """Raw rows whose hash is not beyond the last chosen one of their role, found without a shuffle."""
+    """Raw rows whose hash is not beyond the last chosen one of their role."""
     last = ids.groupBy("role_k10000").agg(F.max(smp.hash_order()).alias("_last"))
-    return raw.join(F.broadcast(last), "role_k10000").filter(smp.hash_order() <= F.col("_last")).drop("_last")
+    return raw.join(last, "role_k10000").filter(smp.hash_order() <= F.col("_last")).drop("_last")
 
 
 def stratified_sample(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

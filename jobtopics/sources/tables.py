@@ -8,6 +8,7 @@ select the columns a job needs and Catalyst reads only those.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -98,7 +99,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
     return spark.read.schema(schema).parquet(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files written by ``write_csv``: header, explicit schema, ``\\N`` for null."""
-    return (spark.read.schema(schema).option("header", True).option("nullValue", "\\N")
-            .option("emptyValue", "").csv(path))
+#: How tables are written as CSV and read again: ``\\N`` stands for null, so that null and ''
+#: stay apart, quotes inside a value are doubled, and outer blanks belong to the value.
+CSV_OPTIONS = {"header": True, "nullValue": "\\N", "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Texts that are ``\\N``, or that with more backslashes in front; one is added when they are written.
+CSV_NULL_TEXT = r"\A(\\+N)\z"
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV files written by ``write_csv``; values may hold line breaks."""
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
+    return rows.select(*[
+        F.regexp_replace(f.name, r"\A\\(\\+N)\z", "$1").alias(f.name) if f.dataType.typeName() == "string"
+        else F.col(f.name) for f in rows.schema.fields])

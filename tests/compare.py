@@ -6,11 +6,20 @@ import math
 import os
 
 import duckdb
+import pytest
 
 TABLES = ["job_positions", "firm_links", "role_replies", "description_replies",
           "keyword_dictionary", "word_keywords", "keyword_blocklist", "topic_categories"]
 
 
+def data_root() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd; tests that need it are skipped without."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck_rows(sql: str, base_dir: str):
     con = duckdb.connect()
     for t in TABLES:

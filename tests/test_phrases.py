@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from jobtopics.operators.phrases import phrases_of
 from jobtopics.plans import phrases, roles
 
