@@ -26,23 +26,27 @@ def earlier_jobs(jobs: DataFrame) -> DataFrame:
     return days.select("user_id", "day", F.lag("last").over(before).alias("earlier"))
 
 
+def topic_hires(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hires for topic jobs in the window, with the ``earlier`` job and the categories it had (``known``)."""
+    jobs = materialize(clean(spark, base_dir).select(
+        "user_id", "position_id", "rcid", "role_k10000", "weight", "start_year", parse_date("startdate").alias("day")))
+    mapped = materialize(mp.mapped_roles(mapping_of(spark, base_dir)))
+    before = mapped.select(F.col("role_k10000").alias("_role"), F.col("sasb_categories").alias("known"))
+    return (mp.positions_by_role(filter_years(jobs), mapped)
+            .join(earlier_jobs(jobs), ["user_id", "day"], "left")
+            .join(before, F.col("earlier.role_k10000") == F.col("_role"), "left"))
+
+
 def topic_hire_origins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hires for topic jobs per year, category and origin.
 
     A hire comes from no earlier job ('first'), from the same firm or from another one.
     ``n_experienced`` counts hires whose earlier job had the category too.
     """
-    jobs = materialize(clean(spark, base_dir).select(
-        "user_id", "position_id", "rcid", "role_k10000", "weight", "start_year", parse_date("startdate").alias("day")))
-    mapped = materialize(mp.mapped_roles(mapping_of(spark, base_dir)))
-    before = mapped.select(F.col("role_k10000").alias("_role"), F.col("sasb_categories").alias("known"))
-    hires = (mp.positions_by_role(filter_years(jobs), mapped)
-             .join(earlier_jobs(jobs), ["user_id", "day"], "left")
-             .join(before, F.col("earlier.role_k10000") == F.col("_role"), "left"))
     origin = (F.when(F.col("earlier").isNull(), "first")
               .when(F.col("earlier.rcid") == F.col("rcid"), "same_firm").otherwise("other_firm"))
-    return (hires.select(F.col("start_year").alias("year"), F.explode("sasb_categories").alias("category"),
-                         origin.alias("origin"), "weight", "known")
+    return (topic_hires(spark, base_dir).select(F.col("start_year").alias("year"), F.explode("sasb_categories").alias("category"),
+                                                origin.alias("origin"), "weight", "known")
             .groupBy("year", "category", "origin")
             .agg(F.count(F.lit(1)).alias("n_hires"), weighted_sum("weight").alias("weighted_hires"),
                  F.count_if(F.array_contains("known", F.col("category"))).alias("n_experienced")))

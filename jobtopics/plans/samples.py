@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,6 +179,58 @@ def method_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("jaccard", F.try_divide("n_both", F.col("n_a") + F.col("n_b") - F.col("n_both"))))
 
 
+#: The methods that vote on a category, and how often their errors are estimated anew.
+VOTERS = ["keyword", "role", "description"]
+CONSENSUS_ROUNDS = 50
+
+
+def vote_probabilities(counts: np.ndarray, total: int, rounds: int = CONSENSUS_ROUNDS) -> np.ndarray:
+    """How likely a position has a category, for each set of methods that give it the category.
+
+    ``counts[s]`` positions are given it by the set ``s`` of methods, one bit for each method; the
+    rest of ``total`` by none.  Each round takes the probabilities as they are, estimates how often
+    each method finds a category and how often it gives a wrong one, and weighs the votes by that.
+    """
+    sets = np.arange(len(counts))
+    votes = sets[:, None] >> np.arange(len(VOTERS)) & 1
+    n = counts.astype(float)
+    n[0] = total - n[1:].sum()
+    p = votes.mean(1)
+    for _ in range(rounds):
+        prior = n @ p / total
+        likely = []
+        for share in (p, 1 - p):
+            rate = (1 + (n * share) @ votes) / (2 + n @ share)
+            likely.append(np.where(votes, rate, 1 - rate).prod(1))
+        p = prior * likely[0] / (prior * likely[0] + (1 - prior) * likely[1])
+    return p
+
+
+def consensus_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One probability for each position and category that any method gives it.
+
+    Positions that the same methods give a category are alike, so the errors of the methods are
+    estimated on counts: at most eight numbers for each category, whatever the number of positions.
+    """
+    positions = window_positions(spark, base_dir)
+    keyword = keywords.categories_of(spark, base_dir, positions).withColumnRenamed("categories", "keyword_categories")
+    found = with_lists(positions.select("position_id", "role_k10000").join(keyword, "position_id", "left"),
+                       role_lists(spark, base_dir, ()))
+    given = found.select("position_id", *[F.coalesce(f"{name}_categories", mp.empty_list()).alias(name) for name in VOTERS])
+    votes = sum((F.array_contains(name, F.col("category")).cast("int") * 2**i for i, name in enumerate(VOTERS)), F.lit(0))
+    given = materialize(given)
+    each = (given.withColumn("category", F.explode(F.array_distinct(F.flatten(F.array(*VOTERS)))))
+            .select("position_id", "category", votes.alias("votes")))
+    total, seen = given.count(), {}
+    for row in each.groupBy("category", "votes").count().collect():
+        seen.setdefault(row.category, np.zeros(2**len(VOTERS)))[row.votes] = row["count"]
+    known = [(category, votes, float(p)) for category, counts in seen.items()
+             for votes, p in enumerate(vote_probabilities(counts, total))]
+    known = spark.createDataFrame(known, "category string, votes int, probability double")
+    return each.join(known, ["category", "votes"]).select(
+        "position_id", "category", F.bit_count("votes").alias("n_methods"), "probability")
+
+
 def method_comparison(spark: SparkSession, base_dir: str, out_path: str | None = None,
                       rates: tuple[float, ...] = (0.5, 0.3)) -> DataFrame:
     """Each position of the random sample with the categories that every method gives it.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from jobtopics.plans import hires, keywords, panels, phrases, positions, prompts, roles, samples
+from jobtopics.plans import careers, hires, keywords, panels, phrases, positions, prompts, roles, samples, topics
 
 CASES = [
     (positions.load_positions, positions.LOAD_POSITIONS_SQL),
@@ -70,6 +70,12 @@ CASES = [
     (samples.method_agreement, samples.METHOD_AGREEMENT_SQL),
     (hires.topic_hire_origins, hires.TOPIC_HIRE_ORIGINS_SQL),
     (phrases.keyword_candidates, phrases.KEYWORD_CANDIDATES_SQL),
+    (topics.open_topic_jobs_month, topics.OPEN_TOPIC_JOBS_MONTH_SQL),
+    (topics.sample_selection, topics.SAMPLE_SELECTION_SQL),
+    (topics.topic_salary_gap, topics.TOPIC_SALARY_GAP_SQL),
+    (topics.share_bounds_month, topics.SHARE_BOUNDS_MONTH_SQL),
+    (careers.title_roles, careers.TITLE_ROLES_SQL),
+    (careers.inferred_role_categories, careers.INFERRED_ROLE_CATEGORIES_SQL),
 ]
 
 
