@@ -116,11 +116,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined
     by single spaces, one row per row of ``docs``.  Runs in the same document count, also if
     they overlap, and all occurrences go, the first included.  Runs are judged on the texts
-    as they are given.  A null text has no words.  Different texts with the same id share their repeated places:
-    what is repeated in one of them is also dropped at the same places of the others.
+    as they are given.  A null text has no words.  Texts are told apart by a 64-bit hash of id and text, so
+    different texts may share an id.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     found = "hash long, key long, place int"
     anchored = stored(_repeated_places(docs.mapInArrow(_anchors(window), found)), "anchors")
     # Only texts with repeated anchors are needed again.
