@@ -222,7 +222,9 @@ def packed_pieces(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROU
         return (table.drop_columns("_group").append_column("sequence_id", pa.array(number))
                 .append_column("offset", pa.array(ends - sizes[order] - begin)))
 
-    dealt = rest.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(groups, 1))))
+    # Dealt by row, groups are equally large even if many rows share an id or have none.
+    dealt = rest.withColumn("_row", F.monotonically_increasing_id())
+    dealt = dealt.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(max(groups, 1)))).drop("_row")
     return full.unionByName(dealt.groupBy("_group").applyInArrow(place, full.schema))
 
 
