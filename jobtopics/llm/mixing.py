@@ -14,15 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
-from jobtopics.llm.tables import read_documents, shuffle_partitions, stored
+from jobtopics.llm.tables import read_documents, restored, row_numbered, set_aside, shuffle_partitions, stored
 from jobtopics.llm.words import column_slices, find_words, text_bytes
 
 #: Most times that a source is repeated to reach its target.
 MAX_REPEATS = 3
 #: Mean weights of the sources in order of their names, repeating.
 WEIGHTS = (1.0, 2.0, 3.0)
+#: What is known of a document's place in its source, beside its size.
+_ADDED = ["source_size", "target", "schedule", "before", "taken"]
 #: How far weights change: from (1 - RAMP) to (1 + RAMP) times the mean, or back.
 RAMP = 0.5
 
@@ -33,19 +35,6 @@ def count_words(text: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
 
-@F.arrow_udf(StringType())
-def first_words(text: pa.Array, n: pa.Array) -> pa.Array:
-    """The text up to the end of its n-th word; null stays null."""
-    found = []
-    for value, count in zip(text.to_pylist(), n.to_pylist()):
-        if value is not None:
-            raw = value.encode()
-            words = find_words(*text_bytes(pa.array([value])), hashed=False)
-            value = raw[:words.ends[count - 1]].decode() if count else ""
-        found.append(value)
-    return pa.array(found, pa.string())
-
-
 def ramped_schedules(sources: DataFrame) -> DataFrame:
     """Schedules with the mean ``WEIGHTS``: every other source fades in, the rest fade out.
 
@@ -108,20 +97,21 @@ def place_in_sources(docs: DataFrame, schedules=ramped_schedules, max_repeats: i
 
     New columns, which replace any of the same name: ``size`` (words of the text, 0 for
     null), ``source_size``, ``target``, ``schedule``, ``before`` (words of the source ahead
-    of the document, in an order drawn by a hash of ``doc_id``) and ``taken`` (words that
-    the mix takes from the document, repeats counted).  A null source is a source.  The
-    taken words of a source add up to its target, rounded; the last document may be cut.
+    of the document, in an order drawn by a hash) and ``taken`` (words that
+    the mix takes from the document, repeats counted).  A null source is a source.  Texts are
+    taken whole: the last one that a source gives is taken if more than half of it is wanted.
 
     Sources are dealt to parts of about equal size, so a source that holds most rows is
     spread over many tasks.
     """
     spark = docs.sparkSession
-    docs = docs.drop("source_size", "target", "schedule", "before", "taken")
+    docs, read = docs.drop("size", *_ADDED), ["doc_id", "source", "text"]
+    columns, docs = docs.columns, set_aside(docs, read)
     counts = stored(docs.groupBy("source").agg(F.count("*").alias("_rows")), "source_rows")
     total = counts.agg(F.sum("_rows")).first()[0] or 1
     parts = F.ceil(F.col("_rows") * (4 * shuffle_partitions(spark)) / total)
     counts = counts.select(F.col("source").alias("_source"), parts.alias("_parts"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
     dealt = (docs.withColumn("size", count_words("text"))
              .join(counts, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
              .withColumn("_draw", draw)
@@ -143,38 +133,48 @@ def place_in_sources(docs: DataFrame, schedules=ramped_schedules, max_repeats: i
     words = F.round("target").cast("long")
     whole = F.coalesce(F.try_divide(words, F.col("source_size")).cast("long"), F.lit(0))
     rest = words - whole * F.col("source_size") - F.col("before")
-    return (placed.withColumn("taken", whole * F.col("size") + F.greatest(F.lit(0), F.least("size", rest)))
-            .drop("_draw", "_part", "_parts", "_sum", "_source", "_at", "_ahead"))
+    return (placed.withColumn("taken", F.col("size") * (whole + F.when(2 * rest > F.col("size"), 1).otherwise(0)))
+            .select(*restored(columns, read), "size", *_ADDED))
+
+
+def _copies(placed: DataFrame) -> DataFrame:
+    """One row for each time that the mix takes a document, and one for each that it leaves out.
+
+    Adds ``copy``, ``ahead`` (words that the source gives before) and ``due``, the time in training at
+    which the source's demand reaches them, from 0 to 1; null for documents left out.
+    """
+    times = F.coalesce(F.try_divide("taken", "size").cast("int"), F.lit(0))
+    copies = (placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.greatest(times, F.lit(1)) - 1)))
+              .withColumn("ahead", F.col("copy") * F.col("source_size") + F.col("before")))
+    return copies.withColumn("due", F.when(F.col("taken") > 0, _due(F.col("schedule"), F.least(
+        F.lit(1.0), F.col("ahead") / F.col("target")))))
 
 
 def mixed_documents(docs: DataFrame, schedules=ramped_schedules, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The documents in training order, with the columns of ``docs``.
 
-    A document appears once for each time that the mix takes it.  The last one that a
-    source gives is cut to the words still wanted.  Texts without words are left out.
+    A document appears whole, once for each time that the mix takes it.  Texts without words
+    are left out.
     """
-    read = [c for c in ("doc_id", "source", "text", "n_chars") if c in docs.columns]
-    others = [c for c in docs.columns if c not in read]
-    # Packed into one column, the others keep their values whatever they are called.
-    rows = docs.select(*read, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
-    placed = place_in_sources(rows, schedules, max_repeats)
-    words = F.round("target").cast("long")
-    copies = (placed.where("taken > 0")
-              .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
-              .withColumn("_from", F.col("_copy") * F.col("source_size") + F.col("before"))
-              .withColumn("_words", F.least(F.col("size"), words - F.col("_from")))
-              .withColumn("_due", _due(F.col("schedule"), F.col("_from") / words)))
-    short = F.col("_words") < F.col("size")
-    cut = first_words(F.when(short, F.col("text")), F.col("_words"))
-    copies = copies.withColumn("text", F.coalesce(cut, F.col("text")))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        copies = copies.withColumn("n_chars", F.when(short, F.char_length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return (copies.repartitionByRange("_due", "source", "_from").sortWithinPartitions("_due", "source", "_from")
-            .select([F.col(c) if c in read else F.col("_others")[c].alias(c) for c in docs.columns]))
+    read = ["doc_id", "source", "text"]
+    copies = _copies(place_in_sources(set_aside(docs, read), schedules, max_repeats)).where("taken > 0")
+    return (copies.repartitionByRange("due", "source", "ahead").sortWithinPartitions("due", "source", "ahead")
+            .select(restored(docs.columns, read)))
+
+
+def training_positions(docs: DataFrame, schedules=ramped_schedules, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """What the mix takes from each document, and its first ``position`` in training order, from 0.
+
+    ``docs`` has ``doc_id``, ``source`` and ``text``.  Returns ``doc_id``, ``size``, ``source_size``, ``target``,
+    ``taken`` and ``position``, one row per row; the position is null if the document is left out.
+    """
+    found = _copies(place_in_sources(docs.select("doc_id", "source", "text"), schedules, max_repeats)).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", "copy", "due", "ahead")
+    numbered = row_numbered(found, F.col("due").asc_nulls_last(), F.col("source"), F.col("ahead"), F.col("doc_id"), name="position")
+    return numbered.where("copy = 0").select("doc_id", "size", "source_size", "target", "taken",
+                                             F.when(F.col("taken") > 0, F.col("position")).alias("position"))
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What the mix takes from every document."""
-    docs = read_documents(spark, base_dir).select("doc_id", "source", "text")
-    return place_in_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+    """What the mix takes from every document, and where it comes in training."""
+    return training_positions(read_documents(spark, base_dir))

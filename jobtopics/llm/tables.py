@@ -48,6 +48,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, read: list[str]) -> DataFrame:
+    """Pack all columns that are not in ``read`` into one, so that their names clash with no others."""
+    others = [c for c in docs.columns if c not in read]
+    packed = F.struct(*others) if others else F.lit(0)
+    return docs.select(*[c for c in docs.columns if c in read], packed.alias("_others"))
+
+
+def restored(columns: list[str], read: list[str]) -> list[Column]:
+    """The columns that a table had before ``set_aside``, in their order."""
+    return [F.col(c) if c in read else F.col("_others")[c].alias(c) for c in columns]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
