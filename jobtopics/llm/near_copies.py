@@ -178,11 +178,12 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest id of each group of near copies, with all its columns."""
-    simhash_of = simhash_column(shingle_words)
-    prints = stored(docs.select("doc_id", simhash_of("text").alias("simhash")), "fingerprints")
-    kept = _groups(prints, max_bits).select(F.struct("first.doc_id", "first.simhash").alias("_key")).distinct()
-    return (docs.withColumn("_key", F.struct("doc_id", simhash_of("text").alias("simhash")))
-            .join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns))
+    found = simhash_column(shingle_words)("text").alias("simhash")
+    rows = stored(docs.select(F.struct(*docs.columns).alias("row"), found), "fingerprinted_texts")
+    prints = rows.select(F.col("row")["doc_id"].alias("doc_id"), "simhash")
+    kept = _groups(prints, max_bits).select(F.struct("first.doc_id", "first.simhash").alias("key")).distinct()
+    return (rows.withColumn("key", F.struct(F.col("row")["doc_id"].alias("doc_id"), "simhash"))
+            .join(kept, "key", "left_semi").dropDuplicates(["key"]).select([F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

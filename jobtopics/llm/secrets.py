@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtopics.llm.tables import read_documents, stored
+from jobtopics.llm.tables import read_documents, restored, set_aside, stored
 
 #: Kinds that are always reported, in the order used for sorting: the pattern, and the
 #: least length of its last group, or of the whole match if it has none.
@@ -122,7 +122,8 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     spans = (secret_spans(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")))
     spans = stored(spans, "secret_spans")
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    read = ["doc_id", "text", "n_chars"]
+    joined = set_aside(docs, read).join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
 
     def cut(state: Column, span: Column) -> Column:
         """Add the text between the last secret and this one, and a mark unless they overlap."""
@@ -138,7 +139,7 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         columns["n_chars"] = F.when(found, F.char_length("_clean")).otherwise(F.col("n_chars")).cast(kind)
-    return joined.withColumns(columns).select(docs.columns)
+    return joined.withColumns(columns).select(restored(docs.columns, read))
 
 
 def _listed(spans: str) -> Column:

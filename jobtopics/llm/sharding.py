@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtopics.llm.tables import read_documents, row_numbered
+from jobtopics.llm.tables import read_documents, restored, row_numbered, set_aside
 from jobtopics.llm.words import mix
 
 SHARDS = 40
@@ -45,8 +45,8 @@ def sharded(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFram
     named ``shard`` or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
-    order = ["doc_id", *[c for c in docs.columns if c != "doc_id"]]
-    numbered = row_numbered(docs, *order, name="_row")
+    columns = docs.columns
+    numbered = row_numbered(set_aside(docs, ["doc_id"]), "doc_id", "_others", name="_row")
     n = numbered.count()
 
     @F.arrow_udf("long")
@@ -54,8 +54,8 @@ def sharded(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFram
         return pa.array(permute(row.to_numpy(zero_copy_only=False), n, seed))
 
     placed = numbered.withColumn("_place", place("_row"))
-    return (placed.withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards)).drop("_row", "_place"))
+    return placed.select(*restored(columns, ["doc_id"]), (F.col("_place") % shards).cast("int").alias("shard"),
+                         F.floor(F.col("_place") / shards).alias("slot"))
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
