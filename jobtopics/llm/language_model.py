@@ -9,7 +9,8 @@ all others by their ending.  Then every word of the corpus is placed by itself:
 the classes next to each word, and in each round all words move at once to the class whose
 neighbours are most like theirs.  Only the class-by-class table goes through the driver.
 Word counts and classes are joined to the texts' words; only the most frequent ones are sent
-to all tasks.
+to all tasks.  As a neighbour, every word counts by its own class, looked up by a part of its
+hash; of words that share this part, the most frequent one decides.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ LEADERS = 512
 ENDINGS = 512
 #: Frequent words whose counts are sent to every task (16 bytes each).
 FREQUENT = 1 << 17
+#: Bits of a word's hash by which its class is looked up: one byte for each value in every task.
+LOOKUP_BITS = 24
 #: Every tenth document, by a checksum of its id, is held out of training.
 FOLDS = 10
 #: Added to each count of the base score; the smoothing of class transitions.
@@ -167,17 +170,24 @@ def exchange_classes(counts: np.ndarray, n_classes: int = CLASSES, rounds: int =
 
 
 class _Classes:
-    """The class of each token as a neighbour: its own if it is known, or that of its ending."""
+    """The class of each token as a neighbour: its own, or that of its ending if it is not known."""
 
-    def __init__(self, hashes: np.ndarray, classes: np.ndarray, of_endings: np.ndarray):
-        order = np.argsort(hashes)
-        self.hashes, self.classes, self.of_endings = hashes[order], classes[order], of_endings
+    _UNKNOWN = 255
+
+    def __init__(self, places: np.ndarray, classes: np.ndarray, of_endings: np.ndarray):
+        self.table = np.full(1 << LOOKUP_BITS, self._UNKNOWN, dtype=np.uint8)
+        self.table[places] = classes
+        self.of_endings = of_endings
+
+    @staticmethod
+    def place(hashes: np.ndarray) -> np.ndarray:
+        return hashes >> np.uint64(64 - LOOKUP_BITS)
 
     def of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return self.of_endings[endings]
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.classes[at], self.of_endings[endings])
+        found = self.table[self.place(hashes)].astype(np.int64)
+        unknown = np.flatnonzero(found == self._UNKNOWN)
+        found[unknown] = self.of_endings[endings[unknown]]
+        return found
 
 
 def _count_contexts(classes: _Classes, n_classes: int):
@@ -218,14 +228,15 @@ def _place_words(table: np.ndarray):
     """The best class of each word, given how often each class has each context."""
     n_classes = len(table)
     size = table[:, :n_classes].sum(1, keepdims=True)
-    fit = np.log((table + ADDED) / (size + ADDED * n_classes)).T
+    fit = np.log((table + ADDED) / (size + ADDED * n_classes)).T.astype(np.float32)
 
-    def placed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def placed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         lists = batch.column("contexts")
         word = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
         context, n = (np.asarray(part) for part in lists.flatten().flatten())
-        counts = np.bincount(word * len(fit) + context, n, len(lists) * len(fit)).reshape(len(lists), len(fit))
-        return counts, (counts @ fit).argmax(1)
+        counts = np.zeros((len(lists), len(fit)), dtype=np.float32)
+        counts[word, context] = n
+        return word, context, n, (counts @ fit).argmax(1)
 
     return placed
 
@@ -235,13 +246,13 @@ def _move_words(table: np.ndarray):
     placed = _place_words(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        new = np.zeros(table.shape)
+        new = np.zeros(table.size)
         for batch in batches:
             if batch.num_rows:
-                counts, class_ = placed(batch)
-                new += np.eye(len(table))[class_].T @ counts
+                word, context, n, class_ = placed(batch)
+                new += np.bincount(class_[word] * table.shape[1] + context, n, len(new))
         seen = np.flatnonzero(new)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(new.ravel()[seen].astype(np.int64))], ["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(new[seen].astype(np.int64))], ["pair", "n"])
 
     return run
 
@@ -253,9 +264,9 @@ def _word_classes(table: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                counts, class_ = placed(batch)
+                word, context, n, class_ = placed(batch)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("hash"), pa.array(counts[:, :len(table)].sum(1).astype(np.int64)),
+                    [batch.column("hash"), pa.array(np.bincount(word, n * (context < len(table)), batch.num_rows).astype(np.int64)),
                      pa.array(class_.astype(np.int32))], ["hash", "n", "class"])
 
     return run
@@ -305,17 +316,22 @@ def fit(docs: DataFrame) -> Model:
     after = member.T @ neighbours @ member
     table = np.hstack([after.T, after])
 
-    classes = _Classes(leaders, class_of[ENDINGS:ENDINGS + len(leaders)], class_of[:ENDINGS])
-    for _ in range(COUNTS):
+    # The most frequent word comes last, so that it decides where words share a place.
+    classes = _Classes(_Classes.place(leaders)[::-1], class_of[ENDINGS:ENDINGS + len(leaders)][::-1], class_of[:ENDINGS])
+    for count in range(COUNTS):
         contexts = stored(docs.select("text").mapInArrow(_count_contexts(classes, n_classes), "hash long, context int, n long")
                           .repartition("hash").groupBy("hash", "context").agg(F.sum("n").alias("n"))
                           .groupBy("hash").agg(F.collect_list(F.struct("context", "n")).alias("contexts")), "word_contexts")
         for _ in range(MOVES):
             table = _summed(contexts.mapInArrow(_move_words(table), "pair long, n long"), table.shape)
         words = stored(contexts.mapInArrow(_word_classes(table), "hash long, n long, class int"), "word_classes")
-        top = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toPandas()
-        hashes, own = top["hash"].to_numpy(np.int64).view(np.uint64), top["class"].to_numpy(np.int64)
-        neighbours_of, classes = classes, _Classes(hashes, own, class_of[:ENDINGS])
+        if count == COUNTS - 1:
+            break
+        chosen = (words.groupBy(F.shiftrightunsigned("hash", 64 - LOOKUP_BITS).alias("place"))
+                  .agg(F.max_by("class", F.struct("n", "hash")).alias("class")).toArrow())
+        classes = _Classes(chosen["place"].to_numpy(), chosen["class"].to_numpy(), class_of[:ENDINGS])
+    top = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toPandas()
+    hashes, own = top["hash"].to_numpy(np.int64).view(np.uint64), top["class"].to_numpy(np.int64)
 
     # The classes before each word, and the classes that words have in the end.
     placed = words.groupBy("class").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).toPandas()
@@ -326,7 +342,7 @@ def fit(docs: DataFrame) -> Model:
     before = _summed(contexts.mapInArrow(_move_words(table), "pair long, n long"), table.shape)[:, :n_classes].T
     share = (tokens + ADDED) / (tokens + ADDED).sum()
     transitions = (before + TRANSITION_PRIOR * share) / (before.sum(1, keepdims=True) + TRANSITION_PRIOR)
-    return Model(words, total, n_words, neighbours_of, hashes, top["n"].to_numpy(np.int64), own, np.log10(transitions),
+    return Model(words, total, n_words, classes, hashes, top["n"].to_numpy(np.int64), own, np.log10(transitions),
                  np.log10((1 - unknown) / np.maximum(tokens, 1)), np.log10(transitions @ unknown))
 
 
