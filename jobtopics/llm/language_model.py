@@ -52,6 +52,9 @@ MOVES = 4
 #: The hash of the token that ends each text.  No word has it but by chance.
 END = np.uint64(0x51ED270B9F6AE5D3)
 _GATHERED = 1 << 21
+#: Numbers packed for many words at once, and how many words are placed together.
+_PACKED = {"hashes": "<i8", "sizes": "<i4", "contexts": "<i2", "counts": "<i8"}
+_WORDS = 4096
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,19 +227,76 @@ def _count_contexts(classes: _Classes, n_classes: int):
     return run
 
 
+def _gather_contexts(n_contexts: int):
+    """Add up the contexts of each word, from rows sorted by word, and pack many words into one row.
+
+    A row holds the hashes of words, how many contexts each has, and these with their counts, as
+    bytes of numbers.  Rounds that read all words thus handle few rows.
+    """
+    def summed(parts):
+        hashes, contexts, counts = map(np.concatenate, zip(*parts))
+        word = np.cumsum(np.concatenate([[0], hashes[1:] != hashes[:-1]]))
+        order = np.argsort(word * n_contexts + contexts)
+        hashes, contexts, word = hashes[order], contexts[order], word[order]
+        begin = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (contexts[1:] != contexts[:-1])]))
+        return hashes[begin], contexts[begin], np.add.reduceat(counts[order], begin)
+
+    def row(hashes, contexts, counts):
+        begin = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        sizes = np.diff(np.append(begin, len(hashes)))
+        return pa.RecordBatch.from_arrays([pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in zip(
+            (hashes[begin], sizes, contexts, counts), _PACKED.values())], list(_PACKED))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, n = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                parts.append([np.asarray(column) for column in batch.columns])
+                n += batch.num_rows
+            if n > _GATHERED // 4:
+                hashes, contexts, counts = summed(parts)
+                # More rows of the last word may follow.
+                done = int(np.searchsorted(hashes, hashes[-1]))
+                if done:
+                    yield row(hashes[:done], contexts[:done], counts[:done])
+                parts = [[hashes[done:], contexts[done:], counts[done:]]]
+                n = len(hashes) - done
+        if parts:
+            yield row(*summed(parts))
+
+    return run
+
+
 def _place_words(table: np.ndarray):
     """The best class of each word, given how often each class has each context."""
     n_classes = len(table)
     size = table[:, :n_classes].sum(1, keepdims=True)
     fit = np.log((table + ADDED) / (size + ADDED * n_classes)).T.astype(np.float32)
 
-    def placed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        lists = batch.column("contexts")
-        word = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
-        context, n = (np.asarray(part) for part in lists.flatten().flatten())
-        counts = np.zeros((len(lists), len(fit)), dtype=np.float32)
-        counts[word, context] = n
-        return word, context, n, (counts @ fit).argmax(1)
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Words, their contexts (the word's place among them, context, count), and their classes."""
+        # Most words are rare and always stand between the same two classes.
+        between = np.stack([(fit[c] + fit[n_classes:]).argmax(1) for c in range(n_classes)])
+        for batch in batches:
+            for packed in zip(*(batch.column(name) for name in _PACKED)):
+                hashes, sizes, contexts, n = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(packed, _PACKED.values()))
+                contexts, first = contexts.astype(np.int64), np.cumsum(sizes) - sizes
+                word = np.repeat(np.arange(len(hashes)), sizes)
+                after = np.minimum(first + 1, len(contexts) - 1)
+                plain = (sizes == 2) & (n[first] == n[after]) & (contexts[first] < n_classes) & (contexts[after] >= n_classes)
+                class_ = np.zeros(len(hashes), dtype=np.int64)
+                class_[plain] = between[contexts[first[plain]], contexts[after[plain]] - n_classes]
+                others = np.flatnonzero(~plain)
+                row = np.cumsum(~plain) - 1
+                rest = np.flatnonzero(~plain[word])
+                ends = np.cumsum(sizes[others])
+                for at in range(0, len(others), _WORDS):
+                    last = min(at + _WORDS, len(others))
+                    own = rest[ends[at] - sizes[others[at]]:ends[last - 1]]
+                    counts = np.zeros((last - at, len(fit)), dtype=np.float32)
+                    counts[row[word[own]] - at, contexts[own]] = n[own]
+                    class_[others[at:last]] = (counts @ fit).argmax(1)
+                yield hashes, word, contexts, n, class_
 
     return placed
 
@@ -247,10 +307,8 @@ def _move_words(table: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.zeros(table.size)
-        for batch in batches:
-            if batch.num_rows:
-                word, context, n, class_ = placed(batch)
-                new += np.bincount(class_[word] * table.shape[1] + context, n, len(new))
+        for _, word, context, n, class_ in placed(batches):
+            new += np.bincount(class_[word] * table.shape[1] + context, n, len(new))
         seen = np.flatnonzero(new)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(new[seen].astype(np.int64))], ["pair", "n"])
 
@@ -262,12 +320,10 @@ def _word_classes(table: np.ndarray):
     placed = _place_words(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                word, context, n, class_ = placed(batch)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("hash"), pa.array(np.bincount(word, n * (context < len(table)), batch.num_rows).astype(np.int64)),
-                     pa.array(class_.astype(np.int32))], ["hash", "n", "class"])
+        for hashes, word, context, n, class_ in placed(batches):
+            total = np.bincount(word, n * (context < len(table)), len(hashes)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(total), pa.array(class_.astype(np.int32))],
+                                             ["hash", "n", "class"])
 
     return run
 
@@ -320,8 +376,8 @@ def fit(docs: DataFrame) -> Model:
     classes = _Classes(_Classes.place(leaders)[::-1], class_of[ENDINGS:ENDINGS + len(leaders)][::-1], class_of[:ENDINGS])
     for count in range(COUNTS):
         contexts = stored(docs.select("text").mapInArrow(_count_contexts(classes, n_classes), "hash long, context int, n long")
-                          .repartition("hash").groupBy("hash", "context").agg(F.sum("n").alias("n"))
-                          .groupBy("hash").agg(F.collect_list(F.struct("context", "n")).alias("contexts")), "word_contexts")
+                          .repartition("hash").sortWithinPartitions("hash")
+                          .mapInArrow(_gather_contexts(2 * n_classes), ", ".join(f"{name} binary" for name in _PACKED)), "word_contexts")
         for _ in range(MOVES):
             table = _summed(contexts.mapInArrow(_move_words(table), "pair long, n long"), table.shape)
         words = stored(contexts.mapInArrow(_word_classes(table), "hash long, n long, class int"), "word_classes")
