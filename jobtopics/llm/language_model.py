@@ -193,8 +193,11 @@ class _Classes:
         return found
 
 
-def _count_contexts(classes: _Classes, n_classes: int):
-    """How often each class stands before a word (0, 1 ...) and after it (``n_classes`` ...)."""
+def _count_contexts(classes: _Classes, n_classes: int, n_buckets: int):
+    """How often each class stands before a word (0, 1 ...) and after it (``n_classes`` ...).
+
+    Words are dealt to buckets by their hash; a row holds many words of a bucket, packed.
+    """
     def summed(parts):
         hashes, contexts, counts = map(np.concatenate, zip(*parts))
         order = np.lexsort((contexts, hashes))
@@ -204,8 +207,15 @@ def _count_contexts(classes: _Classes, n_classes: int):
         return hashes[begin], contexts[begin], np.add.reduceat(counts[order], begin)
 
     def row(part):
-        return pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1].astype(np.int32)),
-                                           pa.array(part[2])], ["hash", "context", "n"])
+        # Buckets are ranges of hashes, and the words are sorted.
+        bucket = (part[0] >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
+        begin = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+        columns = []
+        for name, x in zip(("hashes", "contexts", "counts"), part):
+            size = np.dtype(_PACKED[name]).itemsize
+            raw, ends = x.astype(_PACKED[name]).tobytes(), np.append(begin, len(x)) * size
+            columns.append(pa.array([raw[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.binary()))
+        return pa.RecordBatch.from_arrays([pa.array(bucket[begin].astype(np.int64)), *columns], ["bucket", "hashes", "contexts", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -227,44 +237,25 @@ def _count_contexts(classes: _Classes, n_classes: int):
     return run
 
 
-def _gather_contexts(n_contexts: int):
-    """Add up the contexts of each word, from rows sorted by word, and pack many words into one row.
+def _gather_contexts(bucket: pa.Table) -> pa.Table:
+    """Add up the contexts of all words of a bucket; many words stay packed in one row.
 
     A row holds the hashes of words, how many contexts each has, and these with their counts, as
     bytes of numbers.  Rounds that read all words thus handle few rows.
     """
-    def summed(parts):
-        hashes, contexts, counts = map(np.concatenate, zip(*parts))
-        word = np.cumsum(np.concatenate([[0], hashes[1:] != hashes[:-1]]))
-        order = np.argsort(word * n_contexts + contexts)
-        hashes, contexts, word = hashes[order], contexts[order], word[order]
-        begin = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (contexts[1:] != contexts[:-1])]))
-        return hashes[begin], contexts[begin], np.add.reduceat(counts[order], begin)
-
-    def row(hashes, contexts, counts):
-        begin = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        sizes = np.diff(np.append(begin, len(hashes)))
-        return pa.RecordBatch.from_arrays([pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in zip(
-            (hashes[begin], sizes, contexts, counts), _PACKED.values())], list(_PACKED))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, n = [], 0
-        for batch in batches:
-            if batch.num_rows:
-                parts.append([np.asarray(column) for column in batch.columns])
-                n += batch.num_rows
-            if n > _GATHERED // 4:
-                hashes, contexts, counts = summed(parts)
-                # More rows of the last word may follow.
-                done = int(np.searchsorted(hashes, hashes[-1]))
-                if done:
-                    yield row(hashes[:done], contexts[:done], counts[:done])
-                parts = [[hashes[done:], contexts[done:], counts[done:]]]
-                n = len(hashes) - done
-        if parts:
-            yield row(*summed(parts))
-
-    return run
+    hashes, contexts, counts = (np.frombuffer(b"".join(bucket.column(name).to_pylist()), _PACKED[name])
+                                for name in ("hashes", "contexts", "counts"))
+    order = np.argsort(hashes, kind="stable")
+    word = np.empty(len(order), dtype=np.int64)
+    word[order] = np.cumsum(np.diff(hashes[order], prepend=hashes[order[:1]]) != 0)
+    wide = int(contexts.max()) + 1
+    pairs = word * wide + contexts
+    order = np.argsort(pairs)
+    begin = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    hashes, contexts, word = (column[order[begin]] for column in (hashes, contexts, word))
+    sizes, first = np.bincount(word), np.flatnonzero(np.diff(word, prepend=-1))
+    packed = zip(_PACKED.items(), (hashes[first], sizes, contexts, np.add.reduceat(counts[order], begin)))
+    return pa.table({name: pa.array([x.astype(kind).tobytes()], pa.binary()) for (name, kind), x in packed})
 
 
 def _place_words(table: np.ndarray):
@@ -374,10 +365,11 @@ def fit(docs: DataFrame) -> Model:
 
     # The most frequent word comes last, so that it decides where words share a place.
     classes = _Classes(_Classes.place(leaders)[::-1], class_of[ENDINGS:ENDINGS + len(leaders)][::-1], class_of[:ENDINGS])
+    n_buckets = -(-2 * total // _GATHERED) or 1
     for count in range(COUNTS):
-        contexts = stored(docs.select("text").mapInArrow(_count_contexts(classes, n_classes), "hash long, context int, n long")
-                          .repartition("hash").sortWithinPartitions("hash")
-                          .mapInArrow(_gather_contexts(2 * n_classes), ", ".join(f"{name} binary" for name in _PACKED)), "word_contexts")
+        contexts = stored(docs.select("text").mapInArrow(
+            _count_contexts(classes, n_classes, n_buckets), "bucket long, hashes binary, contexts binary, counts binary")
+            .groupBy("bucket").applyInArrow(_gather_contexts, ", ".join(f"{name} binary" for name in _PACKED)), "word_contexts")
         for _ in range(MOVES):
             table = _summed(contexts.mapInArrow(_move_words(table), "pair long, n long"), table.shape)
         words = stored(contexts.mapInArrow(_word_classes(table), "hash long, n long, class int"), "word_classes")
