@@ -52,6 +52,8 @@ MOVES = 4
 #: The hash of the token that ends each text.  No word has it but by chance.
 END = np.uint64(0x51ED270B9F6AE5D3)
 _GATHERED = 1 << 21
+#: Contexts in a bucket of words, repeats counted.
+_BUCKET = 1 << 19
 #: Numbers packed for many words at once, and how many words are placed together.
 _PACKED = {"hashes": "<i8", "sizes": "<i4", "contexts": "<i2", "counts": "<i8"}
 _WORDS = 4096
@@ -227,9 +229,9 @@ def _count_contexts(classes: _Classes, n_classes: int, n_buckets: int):
             seen, counts = np.unique(np.concatenate([keys + np.roll(class_, 1), keys + n_classes + np.roll(class_, -1)]),
                                      return_counts=True)
             parts.append((words[seen // (2 * n_classes)], seen % (2 * n_classes), counts))
-            if sum(len(part[0]) for part in parts) > _GATHERED:
+            if sum(len(part[0]) for part in parts) > _GATHERED // 2:
                 parts = [summed(parts)]
-                if len(parts[0][0]) > _GATHERED // 2:
+                if len(parts[0][0]) > _GATHERED // 4:
                     yield row(parts.pop())
         if parts:
             yield row(summed(parts))
@@ -365,7 +367,7 @@ def fit(docs: DataFrame) -> Model:
 
     # The most frequent word comes last, so that it decides where words share a place.
     classes = _Classes(_Classes.place(leaders)[::-1], class_of[ENDINGS:ENDINGS + len(leaders)][::-1], class_of[:ENDINGS])
-    n_buckets = -(-2 * total // _GATHERED) or 1
+    n_buckets = -(-2 * total // _BUCKET) or 1
     for count in range(COUNTS):
         contexts = stored(docs.select("text").mapInArrow(
             _count_contexts(classes, n_classes, n_buckets), "bucket long, hashes binary, contexts binary, counts binary")
