@@ -20,12 +20,13 @@ from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from jobtopics.llm.tables import read_documents, stored
-from jobtopics.llm.words import slices, text_bytes
+from jobtopics.llm.words import LOWER, SPACE, slices, text_bytes
 
 CAPACITY = 4096
 END_ID = 2
@@ -36,6 +37,11 @@ GROUP = 4096
 _REMEMBERED = 1_000_000
 #: Words that are encoded as one text.
 _LINE = 64
+#: Bytes of text that are encoded at once.
+_SLICE = 1 << 22
+#: Lower-case letters and digits of ASCII.
+_PLAIN = np.zeros(256, dtype=bool)
+_PLAIN[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1)]] = True
 
 
 def partition(sizes: np.ndarray, k: int) -> np.ndarray:
@@ -89,6 +95,19 @@ def pack(sizes: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
         k = max(k + 1, -(-total // max(1, capacity - (fullest - total // k))))
 
 
+def _parted(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts in lower case, with a space before each full stop or comma that ends a word.
+
+    The vocabulary ignores case, and such a mark is a token of its own, so the ids stay
+    the same while there are fewer different words.
+    """
+    data = LOWER[data]
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[(marks > 0) & (marks < len(data) - 1)]
+    marks = marks[_PLAIN[data[marks - 1]] & SPACE[data[marks + 1]]]
+    return np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)
+
+
 class _Encoder:
     """Token ids of texts.  White space parts tokens, so ids are looked up word by word."""
 
@@ -104,31 +123,22 @@ class _Encoder:
         if mark:
             self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        split = [text.split() for text in texts]
+        data, offsets = _parted(*text_bytes(texts))
+        column = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        split = pc.ascii_split_whitespace(column)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_pylist()
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        self._learn(set().union(*split).difference(self.known))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, new: set[bytes]) -> None:
-        """Remember the ids of words.
-
-        The vocabulary ignores case, and a full stop or comma after a letter or digit is a
-        token of its own, so words are encoded without these differences.
-        """
-        parts = []
-        for word in new:
-            plain = word.lower()
-            mark = plain[-1:] if plain[-1:] in (b".", b",") and plain[-2:-1].isalnum() else b""
-            parts.append((word, plain[:-1] if mark else plain, mark))
-        plain = list({b".", b","}.union(part[1] for part in parts).difference(self.known))
-        known = self.known
-        known.update(zip(plain, self._encode_words([word.decode() for word in plain])))
-        known.update((word, known[stem] + known[mark] if mark else known[stem]) for word, stem, mark in parts)
-
+        new = [word for word in words if word not in self.known]
+        self.known.update(zip(new, self._encode_words([word.decode() for word in new])))
+        ids = pa.array([self.known[word] for word in words], pa.large_binary()).take(coded.indices)
+        _, ends, found = ids.buffers()
+        raw = found.to_pybytes() if found else b""
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        return [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word.
@@ -180,12 +190,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wit
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
-        for batch in slices(batches):
-            data, offsets = text_bytes(batch.column("text"))
-            raw = data.tobytes()
-            texts = [raw[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        for batch in slices(batches, max_bytes=_SLICE):
             rows, cells = [], []
-            for row, ids in enumerate(encoder.encode(texts)):
+            for row, ids in enumerate(encoder.encode(batch.column("text"))):
                 ids += end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
