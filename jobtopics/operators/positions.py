@@ -88,6 +88,18 @@ def bad_dates(clean: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def require_parsed_dates(clean: DataFrame) -> None:
+    """Raise ValueError if any position has a start date that does not parse.
+
+    Panels leave such positions out.  A run that must not lose any calls this first; it
+    reads the dates only.
+    """
+    found = bad_dates(clean).groupBy("reason").count().orderBy("reason").collect()
+    if found:
+        reasons = ", ".join(f"{r['count']} {r['reason']}" for r in found)
+        raise ValueError(f"{sum(r['count'] for r in found)} positions have no readable start date ({reasons})")
+
+
 def first_row_per_key(df: DataFrame, key: str, order_cols=None) -> DataFrame:
     """One row per ``key``, all columns from the same row.
 

@@ -15,8 +15,8 @@ from jobtopics.functions.categories import CATEGORIES
 from jobtopics.functions.dates import month_of
 from jobtopics.operators import keywords as kw
 from jobtopics.operators import panel
-from jobtopics.operators.positions import firm_identifiers
-from jobtopics.plans.common import materialize, table, window_positions
+from jobtopics.operators.positions import firm_identifiers, require_parsed_dates
+from jobtopics.plans.common import clean, materialize, table, window_positions
 from jobtopics.plans.sql_common import CLEAN_POSITIONS_CTE
 from jobtopics.session import run_folder
 from jobtopics.sources.sinks import write_partitioned
@@ -204,10 +204,14 @@ def panel_keyword_year(spark: SparkSession, base_dir: str, hits_path: str | None
     return panel.attach_identifiers(balanced, ids)
 
 
-def panel_keyword_month(spark: SparkSession, base_dir: str, hits_path: str | None = None) -> DataFrame:
+def panel_keyword_month(spark: SparkSession, base_dir: str, hits_path: str | None = None,
+                        require_dates: bool = False) -> DataFrame:
     """Balanced monthly panel: firms with any tagged job x 228 months, 26 counts, identifiers.
 
-    The long counts are materialized once (see ``panel_keyword_year``)."""
+    The long counts are materialized once (see ``panel_keyword_year``).  Positions without a
+    readable start date are left out; with ``require_dates`` they stop the job instead."""
+    if require_dates:
+        require_parsed_dates(clean(spark, base_dir))
     long = materialize(long_month_keyword(spark, base_dir, hits_path))
     wide = panel.pivot_categories(long, ["rcid", "start_month"])
     grid = panel.month_grid(long.select("rcid").distinct())

@@ -210,6 +210,15 @@ def test_dates_read_like_brute_force(spark):
             assert r.r is None and r.o in ("day", "month", "year"), r
 
 
+def test_unreadable_dates_stop_a_run_that_asks_for_it(spark):
+    dates = lambda *texts: spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)],
+                                                 "position_id long, rcid long, startdate string")
+    pos.require_parsed_dates(dates("2010-01-05", "2011", " 2012-03 "))
+    pos.require_parsed_dates(dates())
+    with pytest.raises(ValueError, match=r"^4 positions .*\(1 empty, 2 invalid, 1 null\)$"):
+        pos.require_parsed_dates(dates("2010-01-05", "soon", "", None, "2010-13-01"))
+
+
 # ---- classifier replies ------------------------------------------------------------
 
 REPLIES = [  # made-up classifier replies

@@ -75,6 +75,11 @@ def test_keyword_month_panel_equals_brute_force(spark, base):
     _assert_frames_close(got, want, CATEGORIES)
 
 
+def test_keyword_month_panel_can_insist_on_readable_dates(spark, odd_dir):
+    with pytest.raises(ValueError, match="no readable start date"):
+        keywords.panel_keyword_month(spark, odd_dir, require_dates=True)
+
+
 def test_keyword_year_panel_equals_brute_force(spark, base):
     got = _pdf(keywords.panel_keyword_year(spark, base)).sort_values(["rcid", "year"])
     got = got.reset_index(drop=True)
