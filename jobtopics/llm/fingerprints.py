@@ -20,7 +20,8 @@ from jobtopics.llm.tables import read_documents, shuffle_partitions, stored
 #: Terms in more than this share of the documents, or in less, are left out.
 MAX_SHARE = 0.05
 MIN_SHARE = 5e-6
-#: With fewer telling terms than this, all terms of a text are used.
+#: With fewer telling terms than this, all terms of a text are used.  Without this rule,
+#: texts of a small vocabulary, whose words are all frequent, could not be told apart.
 MIN_TERMS = 4
 #: Frequencies are counted by hash in this many buckets (a power of two), so that the
 #: lexicon has a fixed size: one bit for each.
@@ -28,6 +29,7 @@ BUCKETS = 1 << 20
 SIZES = 12
 SUBSETS = 8
 #: Subsets that two fingerprints are compared on, the smallest ones that hold a term.
+#: Larger ones hold several terms and hardly outlast an edit, so they would hide likeness.
 COMPARED = 16
 
 
@@ -88,7 +90,8 @@ def with_fingerprint(docs: DataFrame, lexicon: DataFrame, text: str = "text", na
 def likeness(a: Column | str, b: Column | str) -> Column:
     """From 0 to 1: how many of the smallest subsets with a term in either text have equal hashes.
 
-    Such a subset mostly holds a single term, so this estimates the share of common terms.
+    Such a subset mostly holds a single term, so this estimates the share of common terms,
+    with a standard error of 1/8 at most where ``COMPARED`` subsets hold one.
     Two texts without terms are equal.
     """
     pairs = F.filter(F.zip_with(a, b, lambda x, y: F.struct(x.alias("x"), y.alias("y"))),
