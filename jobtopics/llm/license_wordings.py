@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+#: Whole texts to match against, not to license anything by.  AGPL-3.0 is put together from the
+#: GPL-3.0 text and may differ from the original in single words; it tells the two apart.
 _TEXTS = Path(__file__).parent / "license_texts"
 
 #: Wordings that are not made from a name.
