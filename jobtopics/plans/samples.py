@@ -83,9 +83,12 @@ def stratified_of(spark: SparkSession, base_dir: str, quota: int = STRATUM_QUOTA
 
 
 def rows_up_to(raw: DataFrame, ids: DataFrame) -> DataFrame:
-    """Raw rows whose hash is not beyond the last chosen one of their role."""
+    """Raw rows whose hash is not beyond the last chosen one of their role.
+
+    The limits are one short row per fine role, so they go to every task and no text is shuffled.
+    """
     last = ids.groupBy("role_k10000").agg(F.max(smp.hash_order()).alias("_last"))
-    return raw.join(last, "role_k10000").filter(smp.hash_order() <= F.col("_last")).drop("_last")
+    return raw.join(F.broadcast(last), "role_k10000").filter(smp.hash_order() <= F.col("_last")).drop("_last")
 
 
 def stratified_sample(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
