@@ -102,6 +102,16 @@ def test_keyword_hits_carry_position_columns(spark):
     assert {r.position_id: r.has_description for r in rows} == {1: 1, 2: 0}
 
 
+@pytest.mark.parametrize("engine", ["join", "automaton"])
+def test_keyword_hits_keep_missing_values(spark, engine):
+    rows = [(None, None, 2020, None, None), (2**60 + 1, 2**60 + 1, None, "2020-01", float("nan"))]
+    positions = spark.createDataFrame([r + ("water",) + (None,) * (len(POSITIONS[0]) - 6) for r in rows], POS_SCHEMA)
+    pairs = spark.createDataFrame([("Water", "water", "word")], "category string, keyword string, match_mode string")
+    hits = kw.keyword_hits(positions, pairs, engine=engine).collect()
+    got = {str((r.position_id, r.rcid, r.start_year, r.startdate, r.weight)) for r in hits}
+    assert got == {str(r) for r in rows}
+
+
 def test_dictionary_cleaning_and_modes(spark):
     raw = spark.createDataFrame(
         [(" Air Quality ", "smog, air_pollution ,,smog", None),
