@@ -60,7 +60,7 @@ def description_model_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The model is a list of phrases that mark a category, learned from the classified
     positions that are not held out.  Its size follows the classified sample, not the
-    positions, so Spark mostly broadcasts it; otherwise phrases are shuffled to it.
+    positions, so it mostly goes to every task; otherwise phrases are joined to it.
     """
     labelled = materialize(labelled_descriptions(spark, base_dir))
     counts = ph.phrase_counts(labelled.filter(~held_out()))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root
-from jobtopics.operators.phrases import phrases_of
+from jobtopics.operators.phrases import phrases_of, tag_by_phrases
 from jobtopics.plans import phrases, roles
 
 
@@ -27,13 +27,24 @@ def expected_phrases(text: str) -> set[str]:
 
 @pytest.mark.parametrize("text", [
     "", " ", "One", "Water use, waste  and Air", " led a b c d ", "café bar", "Kelvin K2 İx", "a\tb\nc d",
-    "a a a a", "x-y z.", "end ."])
+    "a a a a", "x-y z.", "end .", "a\0b c", "One\x7ftwo\\n three", "A b\n c d é e  f g"])
 def test_phrases_keep_single_spaces_only(spark, text):
     found = spark.createDataFrame([(text,)], "text string").select(phrases_of("text")).first()[0]
     assert len(found) == len(set(found))
     assert set(found) == expected_phrases(text)
 
 
+@pytest.mark.parametrize("max_rules", [0, 100])
+def test_tags_are_the_categories_of_all_phrases_met(spark, max_rules):
+    rules = [("Air", "clean air"), ("Air", "air"), ("Water", "use of water"), ("Energy", "air"), ("Food", "b c d")]
+    texts = ["Clean AIR", "clean  air", "use of water", "Use of, water", "a b c d é", "b c\0d", "", None, "water"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, description string")
+    tags = tag_by_phrases(rows, spark.createDataFrame(rules, "category string, phrase string"), ["id"], max_rules)
+    want = {i: sorted({c for c, p in rules if p in expected_phrases(t or "")}) for i, t in enumerate(texts)}
+    assert {r.id: r.predicted_categories for r in tags.collect()} == want
+    assert ("Generate" in tags._jdf.queryExecution().executedPlan().toString()) == (max_rules == 0)
+
+
 def _held_out(position_id: int) -> bool:
     return hashlib.md5(f"42:{position_id}".encode()).hexdigest()[0] in "012"
 
